@@ -1,17 +1,19 @@
 """Ordered positions without a single-task window.
 
 A window such as ``row_number().over(Window.partitionBy(k).orderBy(v))`` sends each
-group to one task, so a hot key (one customer with a tenth of all lines, or no key
-at all) makes one task sort a large share of the table.  :func:`prefix_positions`
-computes the same running position in three distributed steps:
-
-1. range-partition the rows on (group keys, order) into ``bands`` contiguous bands;
-2. number rows inside each (band, group) with an ordinary window - a band holds
-   about ``rows / bands`` rows whatever the key distribution;
-3. add, per (band, group), the weight of all earlier bands of that group.  The band
-   totals have at most ``bands + groups`` rows, so the offset table stays small.
-
-The banded rows are checkpointed once so that both uses see one band assignment.
+group to one task, so a hot key (one customer with a tenth of all lines), or no key
+at all, makes a single task sort a large share of the table.
+:func:`prefix_positions` computes the same running position in distributed steps:
+
+1. every row gets a *band*: a coarse key that never decreases along the sort order
+   (a log-scale bucket of a number, or a date plus a block of row ids);
+2. rows are numbered inside each (group, band) with an ordinary window - a band is
+   small whatever the key distribution, and bands spread over all tasks;
+3. per (group, band), the total weight of the earlier bands of that group is added.
+   The band totals are one row per band, far fewer than the rows.
+
+Because the band is a pure function of each row, every evaluation of the plan bands
+rows the same way; nothing has to be sampled, materialised or checkpointed.
 """
 
 from __future__ import annotations
@@ -21,13 +23,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercraft.session import checkpoint_root
+# Offset that separates the positive, zero and negative ranges of log_band.
+_SIGN_OFFSET = 1 << 40
+
+
+def log_band(value: str | Column, per_octave: int = 256, descending: bool = False) -> Column:
+    """A bigint band that never decreases as ``value`` increases (never increases
+    when ``descending``): zero is band 0, positive values ``2^40 + floor(log2(v) *
+    per_octave)`` and negative values the mirror image.  Each band spans a factor of
+    ``2^(1/per_octave)``, so heavy-tailed amounts spread evenly.  Null gives the last
+    band in either direction."""
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    mag = F.floor(F.log2(F.abs(v)) * F.lit(per_octave))
+    band = (
+        F.when(v > 0, F.lit(_SIGN_OFFSET) + mag)
+        .when(v < 0, -F.lit(_SIGN_OFFSET) - mag)
+        .when(v == 0, F.lit(0))
+    )
+    if descending:
+        band = -band
+    return F.coalesce(band, F.lit(_SIGN_OFFSET * 4)).cast("bigint")
 
 
-def default_bands(df: DataFrame) -> int:
-    """Band count: the session's shuffle partition count, so a band is about one
-    shuffle partition of data."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def block_band(leading: str | Column, row_key: str | Column, block: int = 1 << 20) -> Column:
+    """Band for an order ``(leading ascending, row_key ascending)``: the leading value
+    together with the block of ``block`` consecutive ``row_key`` values, so no band
+    holds more than ``block`` rows even when many rows share the leading value."""
+    lead = F.col(leading) if isinstance(leading, str) else leading
+    key = F.col(row_key) if isinstance(row_key, str) else row_key
+    return F.struct(lead.alias("lead"), F.floor(key / F.lit(block)).alias("block"))
 
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
@@ -42,53 +66,44 @@ def prefix_positions(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[Column],
+    band: Column,
     weight: str | Column | None = None,
     out_col: str = "position",
-    bands: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the total ``weight`` (default 1 per row) of the rows that come
     strictly before each row within its ``partition_by`` group, in ``order_by`` order.
 
-    With unit weights and a total order this is ``row_number() - 1``; with ``weight``
-    set to a row count over distinct values it is the number of underlying rows
-    before each value, which gives ranks and exact quantile positions.  Rows that tie
-    on every ordering column are ordered arbitrarily among themselves, so callers
-    add a unique tie-break column when they need a deterministic result."""
-    nb = bands or default_bands(df)
+    ``band`` must never decrease along ``order_by`` (see :func:`log_band` and
+    :func:`block_band`).  With unit weights and a total order this is
+    ``row_number() - 1``; with ``weight`` a row count over distinct values it is the
+    number of underlying rows before each value, which gives ranks and exact
+    quantile positions.  Rows that tie on every ordering column are ordered
+    arbitrarily among themselves."""
     part = list(partition_by)
     w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    ranged = (
-        df.withColumn("_pos_w", w.cast("long"))
-        .repartitionByRange(nb, *[F.col(c).asc_nulls_first() for c in part], *order_by)
-        .withColumn("_pos_band", F.spark_partition_id())
-    )
-    # Range bounds come from a seeded sample of the input, so two evaluations of the
-    # range exchange may band rows differently.  The band numbers are frozen with a
-    # reliable checkpoint (in the session's shared checkpoint folder) so the running
-    # sums and the band offsets below read the same bands.
-    checkpoint_root(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
+    banded = df.withColumn("_pos_w", w.cast("long")).withColumn("_pos_band", band)
+
     inner = (
-        Window.partitionBy("_pos_band", *part)
+        Window.partitionBy(*part, "_pos_band")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    numbered = ranged.withColumn("_pos_in_band", F.coalesce(F.sum("_pos_w").over(inner), F.lit(0)))
+    numbered = banded.withColumn("_pos_in_band", F.coalesce(F.sum("_pos_w").over(inner), F.lit(0)))
 
-    band_totals = ranged.groupBy("_pos_band", *part).agg(F.sum("_pos_w").alias("_pos_band_w"))
-    # At most bands + groups rows: each band holds a contiguous run of groups.
+    band_totals = banded.groupBy(*part, "_pos_band").agg(F.sum("_pos_w").alias("_pos_band_w"))
     earlier = Window.partitionBy(*part).orderBy("_pos_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = band_totals.select(
-        "_pos_band", *part, F.coalesce(F.sum("_pos_band_w").over(earlier), F.lit(0)).alias("_pos_offset")
+        *[F.col(c).alias(f"_pos_k_{i}") for i, c in enumerate(part)],
+        F.col("_pos_band").alias("_pos_k_band"),
+        F.coalesce(F.sum("_pos_band_w").over(earlier), F.lit(0)).alias("_pos_offset"),
     )
-    cond = numbered["_pos_band"] == offsets["_pos_band"]
-    extra = null_safe_join_condition(numbered, offsets, part)
-    if extra is not None:
-        cond = cond & extra
+    cond = F.col("_pos_band") == F.col("_pos_k_band")
+    for i, c in enumerate(part):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_pos_k_{i}"))
     joined = numbered.join(offsets, cond, "inner")
-    keep = [numbered[c] for c in df.columns]
     return joined.select(
-        *keep, (numbered["_pos_in_band"] + offsets["_pos_offset"]).cast("long").alias(out_col)
+        *[F.col(c) for c in df.columns],
+        (F.col("_pos_in_band") + F.col("_pos_offset")).cast("long").alias(out_col),
     )
 
 
@@ -99,25 +114,29 @@ def dense_and_competition_ranks(
     descending: bool = True,
     rank_col: str = "rank",
     dense_rank_col: str = "dense_rank",
-    bands: int | None = None,
 ) -> DataFrame:
     """SQL ``rank()`` and ``dense_rank()`` of ``value_col`` within ``partition_by``
-    (largest first by default, nulls last), computed through distinct values so that
-    no group is ever sorted by a single task.
+    (largest first by default, nulls last), computed over distinct values so that no
+    group is ever sorted by a single task.
 
     rank = 1 + rows with a strictly better value; dense rank = 1 + distinct better
     values.  Both are prefix sums over the distinct values, weighted by their row
-    count and by one."""
+    count and by one, and share one band assignment."""
     part = list(partition_by)
     distinct_values = df.groupBy(*part, value_col).agg(F.count(F.lit(1)).alias("_rk_rows"))
-    order = [F.col(value_col).desc_nulls_last()] if descending else [F.col(value_col).asc_nulls_last()]
-    ranked = prefix_positions(distinct_values, part, order, weight="_rk_rows", out_col="_rk_before", bands=bands)
-    ranked = prefix_positions(ranked, part, order, weight=None, out_col="_rk_dense_before", bands=bands)
+    v = F.col(value_col)
+    order = [v.desc_nulls_last()] if descending else [v.asc_nulls_last()]
+    band = log_band(v, descending=descending)
+    ranked = prefix_positions(distinct_values, part, order, band, weight="_rk_rows", out_col="_rk_before")
+    ranked = prefix_positions(ranked, part, order, band, weight=None, out_col="_rk_dense_before")
     ranked = ranked.select(
-        *part, value_col,
+        *[F.col(c).alias(f"_rk_k_{i}") for i, c in enumerate([*part, value_col])],
         (F.col("_rk_before") + 1).cast("int").alias(rank_col),
         (F.col("_rk_dense_before") + 1).cast("int").alias(dense_rank_col),
     )
-    cond = null_safe_join_condition(df, ranked, [*part, value_col])
+    cond = None
+    for i, c in enumerate([*part, value_col]):
+        term = F.col(c).eqNullSafe(F.col(f"_rk_k_{i}"))
+        cond = term if cond is None else cond & term
     out = df.join(ranked, cond, "inner")
-    return out.select(*[df[c] for c in df.columns], ranked[rank_col], ranked[dense_rank_col])
+    return out.select(*[F.col(c) for c in df.columns], rank_col, dense_rank_col)

@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.operators.positions import null_safe_join_condition, prefix_positions
+from ordercraft.operators.positions import log_band, null_safe_join_condition, prefix_positions
 
 
 def exact_quantiles(
@@ -28,7 +28,6 @@ def exact_quantiles(
     value_col: str,
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
-    bands: int | None = None,
 ) -> DataFrame:
     """One row per group of ``by`` (one row in all when ``by`` is empty) with ``n``,
     the count of non-null values, and one double column per named probability.
@@ -40,7 +39,9 @@ def exact_quantiles(
         .groupBy(*by, "_q_v")
         .agg(F.count(F.lit(1)).alias("_q_c"))
     )
-    positioned = prefix_positions(vals, by, [F.col("_q_v").asc()], weight="_q_c", out_col="_q_start", bands=bands)
+    positioned = prefix_positions(
+        vals, by, [F.col("_q_v").asc()], log_band("_q_v"), weight="_q_c", out_col="_q_start"
+    )
 
     counts = vals.groupBy(*by).agg(F.sum("_q_c").alias("n"))
     targets = F.array(*[
