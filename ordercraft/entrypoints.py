@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercraft.plans import business, explore, views
+from ordercraft.plans import business, explore, quality, views
 from ordercraft.plans.clean import clean_order_lines, cleaning_audit, cleaning_stages, imputation_review
 from ordercraft.sources.tables import read_order_lines_raw
 
@@ -104,3 +104,34 @@ def imputation_review_report(spark: SparkSession, folder: str) -> DataFrame:
 def fact_before_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaning steps 1 to 5 (typed, normalised, with date features)."""
     return cleaning_stages(raw_lines(spark, folder)).typed
+
+
+# Data quality and distributions
+def _on_raw(fn, **kwargs):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(raw_lines(spark, folder), **kwargs)
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+column_profile = _on_raw(quality.column_profile)
+describe_text = _on_raw(quality.describe_text)
+missing_report = _on_raw(quality.missing_report)
+missingness_map = _on_raw(quality.missingness_map)
+impute_group_mode = _on_raw(quality.impute_group_mode)
+dedup_keep_first = _on_raw(quality.dedup_keep_first)
+duplicate_rows = _on_raw(quality.duplicate_rows)
+coerce_types = _on_raw(quality.coerce_types)
+normalize_text = _on_raw(quality.normalize_text)
+date_features = _on_raw(quality.date_features)
+iqr_outliers = _on_raw(quality.iqr_outliers)
+iqr_flag_and_cap = _on_raw(quality.iqr_flag_and_cap)
+describe_numeric = _on_fact(quality.describe_numeric)
+sales_histogram = _on_fact(quality.sales_histogram)
+sales_density = _on_fact(quality.sales_density)
+shipping_days_histogram = _on_fact(quality.shipping_days_histogram)
+sales_box_stats = _on_fact(quality.sales_box_stats)
+category_box_stats = _on_fact(quality.category_box_stats)
+correlation_matrix = _on_fact(quality.correlation_matrix)

@@ -36,15 +36,12 @@ def group_mode_lookup(df: DataFrame, column: str, by: Sequence[str]) -> DataFram
     """Per group of ``by`` (non-null keys only): the most frequent non-null value of
     ``column``, ties going to the smallest value.
 
-    Two aggregations instead of one ``mode``: counting (group, value) pairs is
-    combined map-side, so a hot group never gathers its raw rows in one task."""
+    ``mode`` is combined map-side (each task keeps one count per value and group), so
+    a hot group never gathers its raw rows in one task."""
     keys_known = F.col(column).isNotNull()
     for c in by:
         keys_known = keys_known & F.col(c).isNotNull()
-    counted = df.where(keys_known).groupBy(*by, column).agg(F.count(F.lit(1)).alias("_mode_n"))
-    return counted.groupBy(*by).agg(
-        F.min_by(F.col(column), F.struct((-F.col("_mode_n")).alias("n"), F.col(column).alias("v"))).alias("_mode_fill")
-    )
+    return df.where(keys_known).groupBy(*by).agg(F.mode(F.col(column), deterministic=True).alias("_mode_fill"))
 
 
 def impute_group_mode(df: DataFrame, column: str = "postal_code", by: Sequence[str] = ("city", "state")) -> DataFrame:
@@ -146,39 +143,41 @@ def add_date_features(df: DataFrame) -> DataFrame:
 FENCE_PROBABILITIES = {"q1": 0.25, "q3": 0.75}
 
 
-def iqr_fences(df: DataFrame, columns: Sequence[str] = ("sales", "shipping_days"), k: float = 1.5) -> DataFrame:
-    """Interquartile fences per column: one row per ``column_name`` with q1, q3, iqr,
-    lower = q1 - k iqr, upper = q3 + k iqr, outlier_count (values strictly outside)
-    and outlier_rate (outlier_count over all rows, nulls included).
+def fence_bounds(df: DataFrame, columns: Sequence[str] = ("sales", "shipping_days"), k: float = 1.5) -> DataFrame:
+    """Interquartile fences per column: ``column_name``, q1, q3, iqr, lower = q1 - k
+    iqr and upper = q3 + k iqr (one row per column that has values).
 
     All columns are unpivoted into one long column so a single exact-quantile job
     serves them all."""
     long = _unpivot_numeric(df, columns)
     q = exact_quantiles(long, "value", FENCE_PROBABILITIES, by=["column_name"])
-    fences = q.select(
+    return q.select(
         "column_name", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"),
         (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lower"),
         (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper"),
     )
+
+
+def iqr_fences(df: DataFrame, columns: Sequence[str] = ("sales", "shipping_days"), k: float = 1.5) -> DataFrame:
+    """:func:`fence_bounds` plus outlier_count (values strictly outside the fences)
+    and outlier_rate (outlier_count over all rows, nulls included), one row per
+    column."""
+    fences = fence_bounds(df, columns, k)
     names = F.array(*[F.lit(c) for c in columns])
     all_columns = df.sparkSession.range(1).select(F.explode(names).alias("column_name"))
     fences = all_columns.join(fences, "column_name", "left")
-    # Count values outside the fences: the fences are one row per column, so they are
-    # broadcast (their size is bounded by the number of columns).
+    # The fences are one row per column, so broadcasting them is bounded by the
+    # number of columns; the counts are then a single pass over the rows.
+    long = _unpivot_numeric(df, columns)
     flagged = long.join(F.broadcast(fences.select("column_name", "lower", "upper")), "column_name", "left")
     outside = flagged.groupBy("column_name").agg(
         F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("outlier_count"),
-        F.count(F.lit(1)).alias("rows"),
+        F.count(F.lit(1)).alias("_all_rows"),
     )
-    total = df.select(F.count(F.lit(1)).alias("_all_rows"))
-    return (
-        fences.join(outside, "column_name", "left")
-        .crossJoin(total)
-        .select(
-            "column_name", "q1", "q3", "iqr", "lower", "upper",
-            F.coalesce(F.col("outlier_count"), F.lit(0)).cast("bigint").alias("outlier_count"),
-            F.try_divide(F.coalesce(F.col("outlier_count"), F.lit(0)).cast("double"), F.col("_all_rows").cast("double")).alias("outlier_rate"),
-        )
+    count = F.coalesce(F.col("outlier_count"), F.lit(0)).cast("bigint")
+    return fences.join(outside, "column_name", "left").select(
+        "column_name", "q1", "q3", "iqr", "lower", "upper", count.alias("outlier_count"),
+        F.try_divide(count.cast("double"), F.col("_all_rows").cast("double")).alias("outlier_rate"),
     )
 
 

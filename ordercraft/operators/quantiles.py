@@ -1,26 +1,43 @@
 """Exact, linearly interpolated quantiles that scale with the data.
 
 Spark's ``percentile`` keeps every distinct value of a group in one aggregation
-buffer and merges all of them in a single task, which does not survive a table
-with billions of distinct amounts.  Here values are first counted per distinct value
-(map-side combined), their running positions are computed with the banded
-:func:`~ordercraft.operators.positions.prefix_positions`, and only the few values
-that sit at the wanted ranks are picked out.
+buffer and merges them in a single task, which does not survive a table with
+billions of distinct amounts.  Here quantiles take two light passes:
+
+1. count the values per (group, log-scale band) - a map-side combined aggregate
+   whose output is a few thousand rows per group at most;
+2. from the band counts find, per group and probability, the band that holds each
+   wanted rank, then rank only the values of those few bands.
 
 The quantile at probability ``p`` over ``n`` sorted values ``x_0..x_{n-1}`` is
 ``x_lo + (h - lo) (x_hi - x_lo)`` with ``h = p (n - 1)``, ``lo = floor(h)`` and
-``hi = ceil(h)``, which is the linear rule of NumPy, pandas and DuckDB's
-``quantile_cont``.
+``hi = ceil(h)``: the linear rule of NumPy, pandas and DuckDB's ``quantile_cont``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercraft.operators.positions import log_band, null_safe_join_condition, prefix_positions
+from ordercraft.operators.positions import log_band
+
+
+def _key_join(left: DataFrame, right: DataFrame, by: list[str], extra: list[str], how: str) -> DataFrame:
+    """Join on ``by`` (null-safe) and ``extra`` (plain) columns, keeping the left's copies."""
+    renamed = right.select(*[F.col(c).alias(f"_jk_{c}") if c in by + extra else F.col(c) for c in right.columns])
+    cond = None
+    for c in by:
+        term = F.col(c).eqNullSafe(F.col(f"_jk_{c}"))
+        cond = term if cond is None else cond & term
+    for c in extra:
+        term = F.col(c) == F.col(f"_jk_{c}")
+        cond = term if cond is None else cond & term
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    return out.drop(*[f"_jk_{c}" for c in by + extra])
 
 
 def exact_quantiles(
@@ -29,78 +46,59 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per group of ``by`` (one row in all when ``by`` is empty) with ``n``,
-    the count of non-null values, and one double column per named probability.
-    Groups without non-null values give no row."""
+    """One row per group of ``by`` (a single row when ``by`` is empty) with ``n``, the
+    count of non-null values, and one double column per named probability.  Groups
+    without non-null values give no row."""
     by = list(by)
-    vals = (
-        df.where(F.col(value_col).isNotNull())
-        .select(*by, F.col(value_col).cast("double").alias("_q_v"))
-        .groupBy(*by, "_q_v")
-        .agg(F.count(F.lit(1)).alias("_q_c"))
+    v = F.col(value_col).cast("double")
+    base = df.where(v.isNotNull()).select(*by, v.alias("_q_v"), log_band(v).alias("_q_b"))
+
+    # Pass 1: values per band, the running offset of each band and the group size.
+    band_counts = base.groupBy(*by, "_q_b").agg(F.count(F.lit(1)).alias("_q_bc"))
+    in_group = Window.partitionBy(*by)
+    before = in_group.orderBy("_q_b").rowsBetween(Window.unboundedPreceding, -1)
+    bands = band_counts.select(
+        *by, "_q_b", "_q_bc",
+        F.coalesce(F.sum("_q_bc").over(before), F.lit(0)).alias("_q_off"),
+        F.sum("_q_bc").over(in_group).alias("n"),
     )
-    positioned = prefix_positions(
-        vals, by, [F.col("_q_v").asc()], log_band("_q_v"), weight="_q_c", out_col="_q_start"
+    # The wanted ranks (lo and hi of every probability) and the band holding each.
+    probs = F.array(*[
+        F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p")) for name, p in probabilities.items()
+    ])
+    wanted = bands.select(*by, "_q_b", "_q_bc", "_q_off", "n", F.explode(probs).alias("_t")).select(
+        *by, "_q_b", "_q_bc", "_q_off", "n", F.col("_t.name").alias("name"),
+        (F.col("_t.p") * (F.col("n") - 1)).alias("h"),
+    ).select(
+        "*", F.explode(F.array(
+            F.struct(F.lit("lo").alias("end"), F.floor("h").alias("r")),
+            F.struct(F.lit("hi").alias("end"), F.ceil("h").alias("r")),
+        )).alias("_e")
+    ).where((F.col("_e.r") >= F.col("_q_off")) & (F.col("_e.r") < F.col("_q_off") + F.col("_q_bc")))
+    targets = wanted.select(
+        *by, "_q_b", "name", "h", "n", F.col("_e.end").alias("end"),
+        (F.col("_e.r") - F.col("_q_off")).alias("local"),
     )
 
-    counts = vals.groupBy(*by).agg(F.sum("_q_c").alias("n"))
-    targets = F.array(*[
-        F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p"))
-        for name, p in probabilities.items()
-    ])
-    # Per group: the wanted ranks, lo and hi for every probability (a handful of values).
-    wanted = counts.select(
-        *by, "n",
-        F.transform(targets, lambda t: F.struct(
-            t["name"].alias("name"),
-            (t["p"] * (F.col("n") - 1)).alias("h"),
-            F.floor(t["p"] * (F.col("n") - 1)).alias("lo"),
-            F.ceil(t["p"] * (F.col("n") - 1)).alias("hi"),
-        )).alias("_q_targets"),
+    # Pass 2: rank only the values of the target bands (a few bands per group).
+    needed = targets.select(*by, "_q_b").distinct()
+    if not by:
+        needed = F.broadcast(needed)  # at most two rows per probability
+    vals = _key_join(base, needed, by, ["_q_b"], "left_semi").groupBy(*by, "_q_b", "_q_v").agg(
+        F.count(F.lit(1)).alias("_q_c")
     )
-    if by:
-        cond = null_safe_join_condition(positioned, wanted, by)
-        joined = positioned.join(wanted, cond, "inner").select(
-            *[positioned[c] for c in by], "_q_v", "_q_c", "_q_start", "_q_targets"
-        )
-    else:
-        joined = positioned.crossJoin(F.broadcast(wanted.select("_q_targets")))
-    # A distinct value covers ranks [start, start + count).
-    hits = _hits_long(joined, by)
-    picked = hits.groupBy(*by, "name").agg(
-        F.max("h").alias("h"), F.max("lo").alias("lo"),
-        F.max("_q_lo_v").alias("v_lo"), F.max("_q_hi_v").alias("v_hi"),
+    in_band = Window.partitionBy(*by, "_q_b").orderBy("_q_v").rowsBetween(Window.unboundedPreceding, -1)
+    vals = vals.withColumn("_q_start", F.coalesce(F.sum("_q_c").over(in_band), F.lit(0)))
+    hits = _key_join(targets, vals, by, ["_q_b"], "inner").where(
+        (F.col("local") >= F.col("_q_start")) & (F.col("local") < F.col("_q_start") + F.col("_q_c"))
     )
-    interpolated = picked.select(
-        *by, "name",
-        (F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"),
+    picked = hits.groupBy(*by, "name").agg(
+        F.max("n").alias("n"), F.max("h").alias("h"),
+        F.max(F.when(F.col("end") == "lo", F.col("_q_v"))).alias("v_lo"),
+        F.max(F.when(F.col("end") == "hi", F.col("_q_v"))).alias("v_hi"),
     )
-    wide = interpolated.groupBy(*by).agg(*[
-        F.max(F.when(F.col("name") == name, F.col("q"))).alias(name) for name in probabilities
-    ])
-    if by:
-        cond = null_safe_join_condition(counts, wide, by)
-        return counts.join(wide, cond, "inner").select(
-            *[counts[c] for c in by], counts["n"], *[wide[name] for name in probabilities]
-        )
-    return counts.crossJoin(wide)
-
-
-def _hits_long(joined: DataFrame, by: list[str]) -> DataFrame:
-    """Explode each value's matching targets into (group, name, h, lo, lo-value, hi-value)."""
-    start, cnt = F.col("_q_start"), F.col("_q_c")
-
-    def covers(r):
-        return (r >= start) & (r < start + cnt)
-
-    hit = joined.select(
-        *by, "_q_v", "_q_start", "_q_c",
-        F.filter("_q_targets", lambda t: covers(t["lo"]) | covers(t["hi"])).alias("_q_hit"),
-    ).where(F.size("_q_hit") > 0)
-    one = hit.select(*by, "_q_v", "_q_start", "_q_c", F.explode("_q_hit").alias("t"))
-    return one.select(
-        *by,
-        F.col("t.name").alias("name"), F.col("t.h").alias("h"), F.col("t.lo").alias("lo"),
-        F.when(covers(F.col("t.lo")), F.col("_q_v")).alias("_q_lo_v"),
-        F.when(covers(F.col("t.hi")), F.col("_q_v")).alias("_q_hi_v"),
+    q = F.col("v_lo") + (F.col("h") - F.floor("h")) * (F.col("v_hi") - F.col("v_lo"))
+    return picked.groupBy(*by).agg(
+        F.max("n").alias("n"),
+        *[F.max(F.when(F.col("name") == name, q)).alias(name) for name in probabilities],
     )

@@ -20,7 +20,7 @@ from ordercraft.operators.cleaning import (
     dedup_keep_first,
     flag_and_cap,
     impute_postal_codes,
-    iqr_fences,
+    fence_bounds,
     normalize_text,
 )
 from ordercraft.schema import FACT_COLUMNS, RAW_COLUMNS
@@ -43,7 +43,7 @@ def cleaning_stages(raw: DataFrame) -> CleaningStages:
     imputed = impute_postal_codes(raw)
     deduplicated = dedup_keep_first(imputed, "row_id")
     typed = add_date_features(normalize_text(coerce_types(deduplicated)))
-    fences = iqr_fences(typed, ("sales", "shipping_days"))
+    fences = fence_bounds(typed, ("sales", "shipping_days"))
     fact = flag_and_cap(typed, fences, ("sales", "shipping_days")).select(*FACT_COLUMNS)
     return CleaningStages(imputed, deduplicated, typed, fences, fact)
 
