@@ -6,11 +6,19 @@ plan, so every query's work grows with the raw table."""
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercraft.plans import business, explore, quality, views
+from ordercraft.plans import business, explore, jobs, quality, views
+from ordercraft.plans import incremental as refresh
 from ordercraft.plans.clean import clean_order_lines, cleaning_audit, cleaning_stages, imputation_review
-from ordercraft.sources.tables import read_order_lines_raw
+from ordercraft.plans.incremental import RefreshState
+from ordercraft.sources.csv_text import header_columns, parse_csv_lines
+from ordercraft.sources.tables import read_order_csv_text, read_order_line_updates, read_order_lines_raw
+from ordercraft.sources.warehouse import Warehouse
+from ordercraft.streaming.monthly_sales import run_monthly_sales_stream
 
 
 def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +143,120 @@ shipping_days_histogram = _on_fact(quality.shipping_days_histogram)
 sales_box_stats = _on_fact(quality.sales_box_stats)
 category_box_stats = _on_fact(quality.category_box_stats)
 correlation_matrix = _on_fact(quality.correlation_matrix)
+
+
+# Sources, sinks and warehouse jobs
+def _source_id(folder: str) -> str:
+    return os.path.abspath(folder)
+
+
+def _digest(folder: str) -> str:
+    return hashlib.sha1(_source_id(folder).encode("utf-8")).hexdigest()[:12]
+
+
+def sales_warehouse(spark: SparkSession) -> Warehouse:
+    """The star-schema warehouse under the session's warehouse folder."""
+    return Warehouse(spark, database="sales_warehouse")
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Records parsed from the raw CSV export lines; malformed lines are left out
+    (see :func:`ordercraft.sources.csv_text.parse_csv_lines` for the quarantine)."""
+    return parse_csv_lines(read_order_csv_text(spark, folder)).rows
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines with a wrong field count, with file name and line number."""
+    return parse_csv_lines(read_order_csv_text(spark, folder)).quarantine
+
+
+def snake_case_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Header names of the export files and their snake_case column names."""
+    return header_columns(read_order_csv_text(spark, folder))
+
+
+def clean_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw lines, save the fact table and return it read back by name."""
+    return jobs.clean_and_save(raw_lines(spark, folder), sales_warehouse(spark)).fact
+
+
+def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the cleaned fact as table order_lines (replacing it) and read it back."""
+    return jobs.table_overwrite(cleaned_fact(spark, folder), sales_warehouse(spark), jobs.FACT_TABLE)
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the cleaned fact as CSV files and return the files read back."""
+    wh = sales_warehouse(spark)
+    return jobs.csv_export(cleaned_fact(spark, folder), jobs.export_folder(wh, f"order_lines_csv_{_digest(folder)}"))
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star schema from the raw lines; (table_name, row_count)."""
+    return jobs.build_warehouse(raw_lines(spark, folder), sales_warehouse(spark), _source_id(folder))
+
+
+def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse when missing or incomplete, then list it."""
+    return jobs.warehouse_bootstrap(raw_lines(spark, folder), sales_warehouse(spark), _source_id(folder))
+
+
+def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables and views of the warehouse built from the folder's raw lines."""
+    wh = sales_warehouse(spark)
+    if not jobs.warehouse_is_complete(wh, _source_id(folder)):
+        jobs.build_warehouse(raw_lines(spark, folder), wh, _source_id(folder))
+    return jobs.warehouse_summary(wh)
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    """(Re)register the five summary views over the warehouse fact; (view_name, row_count)."""
+    wh = sales_warehouse(spark)
+    if not jobs.warehouse_is_complete(wh, _source_id(folder)):
+        jobs.build_warehouse(raw_lines(spark, folder), wh, _source_id(folder))
+    return jobs.register_views(wh)
+
+
+def business_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the twelve business questions as tables; (question, row_count)."""
+    return jobs.business_report(raw_lines(spark, folder), Warehouse(spark, database="sales_reports"))
+
+
+# Example of a parameterised query: regional sales of one segment above a threshold.
+REGION_SEGMENT_SQL = """
+SELECT region, count(DISTINCT order_id) AS orders, CAST(round(sum(sales), 2) AS DECIMAL(38,2)) AS total_sales
+FROM order_lines
+WHERE segment = :segment AND order_year >= :from_year
+GROUP BY region
+HAVING sum(sales) > :min_sales
+ORDER BY total_sales DESC
+LIMIT :top"""
+
+
+def parameterized_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a parameterised SQL query (binds in WHERE, HAVING and LIMIT) over the warehouse."""
+    wh = sales_warehouse(spark)
+    if not jobs.warehouse_is_complete(wh, _source_id(folder)):
+        jobs.build_warehouse(raw_lines(spark, folder), wh, _source_id(folder))
+    params = {"segment": "Consumer", "from_year": 2016, "min_sales": 1000, "top": 3}
+    return jobs.run_sql(spark, wh, REGION_SEGMENT_SQL, params)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every pending update batch and return the refreshed cleaned fact."""
+    wh = Warehouse(spark, database="sales_refresh")
+    state = RefreshState(spark, f"{wh.root}/state_{_digest(folder)}")
+    fact = refresh.incremental_refresh(raw_lines(spark, folder), read_order_line_updates(spark, folder), state)
+    return wh.save_table(fact, f"order_lines_{_digest(folder)}")
+
+
+def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the update batches into monthly sales of the current lines."""
+    wh = Warehouse(spark, database="sales_streams")
+    return run_monthly_sales_stream(
+        spark,
+        raw_lines(spark, folder),
+        os.path.join(folder, "order_line_updates*.parquet"),
+        f"{wh.root}/monthly_sales_{_digest(folder)}",
+        base_path=folder,
+    )
