@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ordercraft.plans import business, explore, jobs, quality, views
@@ -25,9 +26,31 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_order_lines_raw(spark, folder)
 
 
+# Cleaned facts already built in this process, per (application, input folder).
+_FACTS: dict[tuple, DataFrame] = {}
+
+
+def _input_signature(folder: str) -> tuple:
+    path = os.path.join(folder, "order_lines_raw.parquet")
+    try:
+        st = os.stat(path)
+        return (os.path.abspath(folder), st.st_mtime_ns, st.st_size)
+    except OSError:
+        return (folder,)
+
+
 def cleaned_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The 27-column cleaned fact over the folder's raw lines."""
-    return clean_order_lines(read_order_lines_raw(spark, folder))
+    """The 27-column cleaned fact over the folder's raw lines.
+
+    The fact is persisted (memory, spilling to disk) the first time a session asks
+    for it, so the queries of one session clean the raw lines once - as a warehouse
+    would - instead of once per query.  Lost blocks are recomputed from the plan."""
+    key = (spark.sparkContext.applicationId, *_input_signature(folder))
+    fact = _FACTS.get(key)
+    if fact is None:
+        fact = clean_order_lines(read_order_lines_raw(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+        _FACTS[key] = fact
+    return fact
 
 
 def _on_fact(fn, **kwargs):

@@ -36,4 +36,6 @@ def parse_decimal_text(c: str | Column, precision: int = 18, scale: int = 4) ->
     ``decimal(precision, scale)``; ``unknown``, ``N/A``, ``$12.50`` give null."""
     t = strip_unicode(c)
     pattern = _DECIMAL if scale == 4 else rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?$"
+    # try_cast alone would also accept forms such as "1e3" or " 12"; the pattern
+    # admits only plain decimal text.
     return F.when(t.rlike(pattern), t.try_cast(f"decimal({precision},{scale})"))

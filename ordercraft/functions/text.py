@@ -22,21 +22,36 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same whitespace as a plain character set, for trimming without a regex.
+WHITESPACE_CHARS = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_unicode(c: str | Column) -> Column:
     """Remove leading and trailing Unicode whitespace; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
+
+
+def title_case_stripped(c: str | Column) -> Column:
+    """Title case of text that is already stripped: upper-case each letter that starts
+    the text or follows a non-letter and lower-case every other letter.
+
+    ``initcap`` only starts words after spaces, which is exact for text made of
+    letters and spaces; any other text is split into letter and non-letter runs and
+    each run is capitalised."""
+    c = _col(c)
+    runs = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 0)
+    by_runs = F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    return F.when(c.rlike(r"^[\p{L} ]*$"), F.initcap(c)).otherwise(by_runs)
 
 
 def title_case(c: str | Column) -> Column:
-    """Strip, then upper-case each letter that starts the text or follows a non-letter
-    and lower-case every other letter (``o'hara falls`` -> ``O'Hara Falls``,
-    ``3rd st`` -> ``3Rd St``).  ``initcap`` alone only breaks words at spaces, so the
-    text is split into letter and non-letter runs and each run is capitalised."""
-    stripped = strip_unicode(c)
-    runs = F.regexp_extract_all(stripped, F.lit(_LETTER_RUNS), 0)
-    return F.when(stripped.isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
-    )
+    """Strip, then title-case (``o'hara falls`` -> ``O'Hara Falls``, ``3rd st`` ->
+    ``3Rd St``)."""
+    return title_case_stripped(strip_unicode(c))
 
 
 def snake_case(name: str) -> str:

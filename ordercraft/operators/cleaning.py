@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.functions.parse import parse_day_first_date, parse_decimal_text, parse_whole_number
-from ordercraft.functions.text import title_case
+from ordercraft.functions.text import strip_unicode, title_case_stripped
 from ordercraft.operators.positions import null_safe_join_condition
 from ordercraft.operators.quantiles import exact_quantiles
 from ordercraft.schema import CATEGORICAL_COLUMNS
@@ -119,7 +119,10 @@ def coerce_types(df: DataFrame) -> DataFrame:
 def normalize_text(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Strip edge Unicode whitespace and title-case ``columns``; nulls stay null."""
     cols = set(columns)
-    return df.select(*[title_case(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+    # Strip in one projection and title-case in the next, so each value is stripped
+    # once (the title-casing reads the stripped value several times).
+    stripped = df.select(*[strip_unicode(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+    return stripped.select(*[title_case_stripped(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def date_feature_columns(order_date: str = "order_date", ship_date: str = "ship_date"):

@@ -37,9 +37,19 @@ class CleaningStages:
     fact: DataFrame  # the 27-column result
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster has cores (a
+    small single-file table) over all cores before CPU-heavy parsing.  A large
+    input already scans as many partitions and is left untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def cleaning_stages(raw: DataFrame) -> CleaningStages:
     """Run the six cleaning steps over raw lines (``row_id`` plus 17 text columns)."""
-    raw = raw.select(*RAW_COLUMNS)
+    raw = spread_input(raw.select(*RAW_COLUMNS))
     imputed = impute_postal_codes(raw)
     deduplicated = dedup_keep_first(imputed, "row_id")
     typed = add_date_features(normalize_text(coerce_types(deduplicated)))
