@@ -283,3 +283,9 @@ def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
         f"{wh.root}/monthly_sales_{_digest(folder)}",
         base_path=folder,
     )
+
+
+def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the cleaned fact and report its rows, the nulls left in postal_code,
+    order_date and ship_date, and the duplicate rows found and removed."""
+    return jobs.clean_and_save(raw_lines(spark, folder), sales_warehouse(spark)).report
