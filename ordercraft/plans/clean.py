@@ -100,7 +100,7 @@ def imputation_review(raw: DataFrame) -> DataFrame:
 _WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
-def _title_sql(c: str) -> str:
+def title_sql(c: str) -> str:
     stripped = f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
     return (
         f"array_to_string(list_transform(regexp_extract_all({stripped}, '\\p{{L}}+|\\P{{L}}+'), "
@@ -108,21 +108,27 @@ def _title_sql(c: str) -> str:
     )
 
 
-def _date_sql(c: str) -> str:
+def date_sql(c: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
         f"THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END"
     )
 
 
-_SALES_TRIMMED = f"regexp_replace(sales, '^{_WS}+|{_WS}+$', '', 'g')"
+SALES_TRIMMED_SQL = f"regexp_replace(sales, '^{_WS}+|{_WS}+$', '', 'g')"
 
-CLEANED_FACT_CTE = f"""
-WITH p1 AS (
+def cleaned_fact_cte(source: str = "order_lines_raw", preamble: str = "") -> str:
+    """The cleaned-fact CTE chain over relation ``source``; ``preamble`` adds CTEs
+    (ending with a comma) that ``source`` may refer to."""
+    return CLEANED_FACT_TEMPLATE.replace("{preamble}", preamble).replace("{source}", source)
+
+
+CLEANED_FACT_TEMPLATE = f"""
+WITH {{preamble}} p1 AS (
   SELECT * REPLACE (
     CASE WHEN regexp_full_match(postal_code, '[0-9]+(\\.0+)?')
          THEN TRY_CAST(regexp_extract(postal_code, '^([0-9]+)', 1) AS BIGINT) END AS postal_code)
-  FROM order_lines_raw
+  FROM {{source}}
 ),
 mode_counts AS (
   SELECT city, state, postal_code, count(*) AS n FROM p1
@@ -145,13 +151,13 @@ deduplicated AS (
            city, state, postal_code, region, product_id, category, sub_category, product_name, sales
 ),
 typed AS (
-  SELECT row_id, order_id, {_date_sql('order_date')} AS order_date, {_date_sql('ship_date')} AS ship_date,
-         {_title_sql('ship_mode')} AS ship_mode, customer_id, customer_name, {_title_sql('segment')} AS segment,
-         {_title_sql('country')} AS country, {_title_sql('city')} AS city, {_title_sql('state')} AS state,
-         postal_code, {_title_sql('region')} AS region, product_id, {_title_sql('category')} AS category,
-         {_title_sql('sub_category')} AS sub_category, product_name,
-         CASE WHEN regexp_full_match({_SALES_TRIMMED}, '-?[0-9]+(\\.[0-9]{{1,4}})?')
-              THEN TRY_CAST({_SALES_TRIMMED} AS DECIMAL(18,4)) END AS sales
+  SELECT row_id, order_id, {date_sql('order_date')} AS order_date, {date_sql('ship_date')} AS ship_date,
+         {title_sql('ship_mode')} AS ship_mode, customer_id, customer_name, {title_sql('segment')} AS segment,
+         {title_sql('country')} AS country, {title_sql('city')} AS city, {title_sql('state')} AS state,
+         postal_code, {title_sql('region')} AS region, product_id, {title_sql('category')} AS category,
+         {title_sql('sub_category')} AS sub_category, product_name,
+         CASE WHEN regexp_full_match({SALES_TRIMMED_SQL}, '-?[0-9]+(\\.[0-9]{{1,4}})?')
+              THEN TRY_CAST({SALES_TRIMMED_SQL} AS DECIMAL(18,4)) END AS sales
   FROM deduplicated
 ),
 featured AS (
@@ -182,4 +188,17 @@ f AS (
 )
 """
 
+CLEANED_FACT_CTE = cleaned_fact_cte()
 CLEANED_FACT_SQL = CLEANED_FACT_CTE + "SELECT * FROM f"
+
+CLEANING_AUDIT_SQL = CLEANED_FACT_CTE + """,
+g AS (SELECT count(*) AS n FROM imputed
+      GROUP BY order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country, city, state,
+               postal_code, region, product_id, category, sub_category, product_name, sales)
+SELECT (SELECT count_if(postal_code IS NULL) FROM imputed)::BIGINT AS postal_code_missing,
+       (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM g)::BIGINT AS duplicate_rows,
+       (SELECT coalesce(sum(n - 1), 0) FROM g)::BIGINT AS rows_removed,
+       (SELECT count_if(order_date IS NULL) + count_if(ship_date IS NULL) FROM typed)::BIGINT AS unparsed_dates"""
+
+IMPUTATION_REVIEW_SQL = CLEANED_FACT_CTE + """
+SELECT p1.row_id, p1.city, p1.state, imputed.postal_code FROM p1 JOIN imputed USING (row_id) WHERE p1.postal_code IS NULL"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordercraft.operators import cleaning as C
 from ordercraft.operators import distributions as D
 from ordercraft.operators import profiling as P
-from ordercraft.plans.clean import CLEANED_FACT_CTE, _date_sql, _title_sql, _SALES_TRIMMED, cleaning_stages
+from ordercraft.plans.clean import CLEANED_FACT_CTE, SALES_TRIMMED_SQL, cleaning_stages, date_sql, title_sql
 from ordercraft.schema import CATEGORICAL_COLUMNS, RAW_COLUMNS, RAW_TEXT_COLUMNS
 
 DESCRIBED_FACT_COLUMNS = (
@@ -124,13 +124,13 @@ def coerce_types(raw: DataFrame) -> DataFrame:
 
 
 COERCE_TYPES_SQL = f"""
-SELECT row_id, order_id, {_date_sql('order_date')} AS order_date, {_date_sql('ship_date')} AS ship_date,
+SELECT row_id, order_id, {date_sql('order_date')} AS order_date, {date_sql('ship_date')} AS ship_date,
        ship_mode, customer_id, customer_name, segment, country, city, state,
        CASE WHEN regexp_full_match(postal_code, '[0-9]+(\\.0+)?')
             THEN TRY_CAST(regexp_extract(postal_code, '^([0-9]+)', 1) AS BIGINT) END AS postal_code,
        region, product_id, category, sub_category, product_name,
-       CASE WHEN regexp_full_match({_SALES_TRIMMED}, '-?[0-9]+(\\.[0-9]{{1,4}})?')
-            THEN TRY_CAST({_SALES_TRIMMED} AS DECIMAL(18,4)) END AS sales
+       CASE WHEN regexp_full_match({SALES_TRIMMED_SQL}, '-?[0-9]+(\\.[0-9]{{1,4}})?')
+            THEN TRY_CAST({SALES_TRIMMED_SQL} AS DECIMAL(18,4)) END AS sales
 FROM order_lines_raw"""
 
 
@@ -140,7 +140,7 @@ def normalize_text(raw: DataFrame) -> DataFrame:
 
 
 NORMALIZE_TEXT_SQL = (
-    "SELECT row_id, " + _sql_list(f"{_title_sql(c)} AS {c}" for c in CATEGORICAL_COLUMNS) + " FROM order_lines_raw"
+    "SELECT row_id, " + _sql_list(f"{title_sql(c)} AS {c}" for c in CATEGORICAL_COLUMNS) + " FROM order_lines_raw"
 )
 
 
@@ -154,7 +154,7 @@ DATE_FEATURES_SQL = f"""
 SELECT row_id, CAST(year(od) AS INTEGER) AS order_year, CAST(month(od) AS INTEGER) AS order_month,
        strftime(od, '%Y-%m') AS order_year_month, dayname(od) AS order_day_of_week,
        CAST(date_diff('day', od, sd) AS INTEGER) AS shipping_days
-FROM (SELECT row_id, {_date_sql('order_date')} AS od, {_date_sql('ship_date')} AS sd FROM order_lines_raw)"""
+FROM (SELECT row_id, {date_sql('order_date')} AS od, {date_sql('ship_date')} AS sd FROM order_lines_raw)"""
 
 
 def iqr_outliers(raw: DataFrame) -> DataFrame:

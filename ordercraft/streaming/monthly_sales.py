@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from ordercraft.functions.money import money
 from ordercraft.functions.parse import parse_day_first_date, parse_decimal_text
-from ordercraft.plans.incremental import version_key
+from ordercraft.plans.clean import SALES_TRIMMED_SQL, date_sql
+from ordercraft.plans.incremental import CURRENT_LINES_CTE, version_key
 from ordercraft.schema import UPDATES_SCHEMA
 from ordercraft.session import checkpoint_root
 
@@ -165,3 +166,13 @@ def run_monthly_sales_stream(
     last = state.last_epoch()
     monthly = state.read("monthly", MONTHLY_SCHEMA, last)
     return monthly.select("year_month", "line_count", money("sales").alias("total_sales")).orderBy("year_month")
+
+
+# Reference SQL (DuckDB) of the final monthly result over the tables.
+MONTHLY_SALES_SQL = "WITH " + CURRENT_LINES_CTE + f"""
+parsed AS (SELECT {date_sql('order_date')} AS od,
+                  CASE WHEN regexp_full_match({SALES_TRIMMED_SQL}, '-?[0-9]+(\\.[0-9]{{1,4}})?')
+                       THEN TRY_CAST({SALES_TRIMMED_SQL} AS DECIMAL(18,4)) END AS s
+           FROM cur)
+SELECT strftime(od, '%Y-%m') AS year_month, count(*) AS line_count, CAST(round(sum(s), 2) AS DECIMAL(38,2)) AS total_sales
+FROM parsed WHERE od IS NOT NULL GROUP BY 1"""
