@@ -9,7 +9,6 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ordercraft.plans import business, explore, jobs, quality, views
@@ -42,13 +41,15 @@ def _input_signature(folder: str) -> tuple:
 def cleaned_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The 27-column cleaned fact over the folder's raw lines.
 
-    The fact is persisted (memory, spilling to disk) the first time a session asks
-    for it, so the queries of one session clean the raw lines once - as a warehouse
-    would - instead of once per query.  Lost blocks are recomputed from the plan."""
+    Cleaning stages the deduplicated, typed lines and the fences as Parquet in the
+    shared checkpoint folder, so the fact is a scan of those files.  The plan is
+    kept per session and input, so the queries of one session clean the raw lines
+    once - as a warehouse would - instead of once per query, without caching the
+    fact in executor memory."""
     key = (spark.sparkContext.applicationId, *_input_signature(folder))
     fact = _FACTS.get(key)
     if fact is None:
-        fact = clean_order_lines(read_order_lines_raw(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+        fact = clean_order_lines(read_order_lines_raw(spark, folder))
         _FACTS[key] = fact
     return fact
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.operators.quantiles import _key_join, exact_quantiles
+from ordercraft.operators.quantiles import join_on_keys, exact_quantiles
 
 
 def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
@@ -83,7 +83,7 @@ def box_stats(df: DataFrame, value_col: str, by: Sequence[str] = (), k: float =
         "_hi": F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")),
     })
     if by:
-        joined = _key_join(vals, q.select(*by, "_lo", "_hi"), by, [], "inner")
+        joined = join_on_keys(vals, q.select(*by, "_lo", "_hi"), by, [], "inner")
     else:
         joined = vals.crossJoin(F.broadcast(q.select("_lo", "_hi")))
     whiskers = joined.groupBy(*by).agg(
@@ -92,7 +92,7 @@ def box_stats(df: DataFrame, value_col: str, by: Sequence[str] = (), k: float =
         F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi"))).alias("outlier_count"),
     )
     if by:
-        out = _key_join(q, whiskers, by, [], "inner")
+        out = join_on_keys(q, whiskers, by, [], "inner")
     else:
         out = q.crossJoin(whiskers)
     return out.select(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ordercraft.operators.positions import log_band
 
 
-def _key_join(left: DataFrame, right: DataFrame, by: list[str], extra: list[str], how: str) -> DataFrame:
+def join_on_keys(left: DataFrame, right: DataFrame, by: list[str], extra: list[str], how: str) -> DataFrame:
     """Join on ``by`` (null-safe) and ``extra`` (plain) columns, keeping the left's copies."""
     renamed = right.select(*[F.col(c).alias(f"_jk_{c}") if c in by + extra else F.col(c) for c in right.columns])
     cond = None
@@ -84,12 +84,12 @@ def exact_quantiles(
     needed = targets.select(*by, "_q_b").distinct()
     if not by:
         needed = F.broadcast(needed)  # at most two rows per probability
-    vals = _key_join(base, needed, by, ["_q_b"], "left_semi").groupBy(*by, "_q_b", "_q_v").agg(
+    vals = join_on_keys(base, needed, by, ["_q_b"], "left_semi").groupBy(*by, "_q_b", "_q_v").agg(
         F.count(F.lit(1)).alias("_q_c")
     )
     in_band = Window.partitionBy(*by, "_q_b").orderBy("_q_v").rowsBetween(Window.unboundedPreceding, -1)
     vals = vals.withColumn("_q_start", F.coalesce(F.sum("_q_c").over(in_band), F.lit(0)))
-    hits = _key_join(targets, vals, by, ["_q_b"], "inner").where(
+    hits = join_on_keys(targets, vals, by, ["_q_b"], "inner").where(
         (F.col("local") >= F.col("_q_start")) & (F.col("local") < F.col("_q_start") + F.col("_q_c"))
     )
     picked = hits.groupBy(*by, "name").agg(

@@ -1,9 +1,11 @@
 """The cleaned fact: raw order lines to the 27-column ``order_lines`` table.
 
-:func:`clean_order_lines` is a single lazy plan.  It has four exchanges: the
-postal-code mode lookup, the deduplication, and the two small aggregations of the
-exact quartiles that set the outlier fences.  Everything else is row-wise and runs
-inside whole-stage code generation.
+The plan has one full shuffle, the deduplication; the postal-code mode lookup is a
+map-side combined aggregate joined by broadcast, and the exact quartiles behind the
+outlier fences are small aggregations.  The deduplicated, typed lines are staged
+once as Parquet in the shared checkpoint folder because both the fences and the
+fact rows read them; everything else is row-wise and runs inside whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from ordercraft.operators.cleaning import (
     normalize_text,
 )
 from ordercraft.schema import FACT_COLUMNS, RAW_COLUMNS
+from ordercraft.session import stage_table
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ def spread_input(df: DataFrame) -> DataFrame:
     input already scans as many partitions and is left untouched."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "row_id") if "row_id" in df.columns else df.repartition(cores)
     return df
 
 
@@ -52,8 +55,11 @@ def cleaning_stages(raw: DataFrame) -> CleaningStages:
     raw = spread_input(raw.select(*RAW_COLUMNS))
     imputed = impute_postal_codes(raw)
     deduplicated = dedup_keep_first(imputed, "row_id")
-    typed = add_date_features(normalize_text(coerce_types(deduplicated)))
-    fences = fence_bounds(typed, ("sales", "shipping_days"))
+    # The typed lines feed the fence quantiles and the fact rows; staging them once
+    # keeps the deduplication shuffle from running once per branch.
+    typed = stage_table(add_date_features(normalize_text(coerce_types(deduplicated))), "typed-lines")
+    # One row per column; staged so later reads of the fact do not recompute them.
+    fences = stage_table(fence_bounds(typed, ("sales", "shipping_days")), "fences")
     fact = flag_and_cap(typed, fences, ("sales", "shipping_days")).select(*FACT_COLUMNS)
     return CleaningStages(imputed, deduplicated, typed, fences, fact)
 

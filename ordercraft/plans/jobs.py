@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,7 +176,3 @@ def run_sql(spark: SparkSession, warehouse: Warehouse, sql: str, params: dict |
 def export_folder(warehouse: Warehouse, name: str) -> str:
     """A folder for exported files beside the warehouse tables."""
     return os.path.join(warehouse.root, "exports", name)
-
-
-def union_all(frames):
-    return reduce(DataFrame.unionByName, frames)

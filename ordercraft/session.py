@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "ordercraft") -> SparkSession:
@@ -54,3 +54,14 @@ def unique_name(prefix: str) -> str:
 
 def join_path(*parts: str) -> str:
     return os.path.join(*parts)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder
+    and return it read back.  Used where one intermediate result feeds several
+    branches of a plan: every branch then scans the same files (with column pruning)
+    instead of recomputing the shuffles that made them."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "staged", unique_name(name))
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
