@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordercraft.plans import business, explore, jobs, quality, views
 from ordercraft.plans import incremental as refresh
-from ordercraft.plans.clean import clean_order_lines, cleaning_audit, cleaning_stages, imputation_review
+from ordercraft.operators.cleaning import iqr_fences
+from ordercraft.plans.clean import CleaningStages, audit_of_stages, cleaning_stages, imputation_review
 from ordercraft.plans.incremental import RefreshState
 from ordercraft.sources.csv_text import header_columns, parse_csv_lines
 from ordercraft.sources.tables import read_order_csv_text, read_order_line_updates, read_order_lines_raw
@@ -25,8 +26,8 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_order_lines_raw(spark, folder)
 
 
-# Cleaned facts already built in this process, per (application, input folder).
-_FACTS: dict[tuple, DataFrame] = {}
+# Cleaning stages already built in this process, per (application, input folder).
+_STAGES: dict[tuple, CleaningStages] = {}
 
 
 def _input_signature(folder: str) -> tuple:
@@ -46,12 +47,17 @@ def cleaned_fact(spark: SparkSession, folder: str) -> DataFrame:
     kept per session and input, so the queries of one session clean the raw lines
     once - as a warehouse would - instead of once per query, without caching the
     fact in executor memory."""
+    return cleaned_stages(spark, folder).fact
+
+
+def cleaned_stages(spark: SparkSession, folder: str) -> CleaningStages:
+    """The cleaning stages of the folder's raw lines, built once per session."""
     key = (spark.sparkContext.applicationId, *_input_signature(folder))
-    fact = _FACTS.get(key)
-    if fact is None:
-        fact = clean_order_lines(read_order_lines_raw(spark, folder))
-        _FACTS[key] = fact
-    return fact
+    stages = _STAGES.get(key)
+    if stages is None:
+        stages = cleaning_stages(read_order_lines_raw(spark, folder))
+        _STAGES[key] = stages
+    return stages
 
 
 def _on_fact(fn, **kwargs):
@@ -125,7 +131,7 @@ def customer_name_key_check(spark: SparkSession, folder: str) -> DataFrame:
 # Cleaning steps over the raw lines
 def cleaning_audit_report(spark: SparkSession, folder: str) -> DataFrame:
     """One-row audit of the cleaning steps."""
-    return cleaning_audit(raw_lines(spark, folder))
+    return audit_of_stages(cleaned_stages(spark, folder))
 
 
 def imputation_review_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +141,7 @@ def imputation_review_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_before_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaning steps 1 to 5 (typed, normalised, with date features)."""
-    return cleaning_stages(raw_lines(spark, folder)).typed
+    return cleaned_stages(spark, folder).typed
 
 
 # Data quality and distributions
@@ -158,8 +164,18 @@ duplicate_rows = _on_raw(quality.duplicate_rows)
 coerce_types = _on_raw(quality.coerce_types)
 normalize_text = _on_raw(quality.normalize_text)
 date_features = _on_raw(quality.date_features)
-iqr_outliers = _on_raw(quality.iqr_outliers)
-iqr_flag_and_cap = _on_raw(quality.iqr_flag_and_cap)
+
+
+def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Fences, outlier count and rate for sales and shipping days."""
+    return iqr_fences(cleaned_stages(spark, folder).typed, ("sales", "shipping_days"))
+
+
+def iqr_flag_and_cap(spark: SparkSession, folder: str) -> DataFrame:
+    """row_id, sales and shipping days with their outlier flags and capped copies."""
+    return quality.flags_of_fact(cleaned_fact(spark, folder))
+
+
 describe_numeric = _on_fact(quality.describe_numeric)
 sales_histogram = _on_fact(quality.sales_histogram)
 sales_density = _on_fact(quality.sales_density)

@@ -73,7 +73,11 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row: postal codes still missing after imputation, rows that have a
     duplicate, rows removed by deduplication, and null order plus ship dates after
     parsing (over the deduplicated rows)."""
-    st = cleaning_stages(raw)
+    return audit_of_stages(cleaning_stages(raw))
+
+
+def audit_of_stages(st: CleaningStages) -> DataFrame:
+    """:func:`cleaning_audit` over already built stages."""
     keys = [c for c in st.imputed.columns if c != "row_id"]
     imputed_stats = st.imputed.agg(
         F.count_if(F.col("postal_code").isNull()).alias("postal_code_missing"),

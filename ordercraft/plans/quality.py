@@ -175,7 +175,11 @@ FROM b JOIN long USING (column_name) GROUP BY b.column_name, q1, q3, iqr, lower,
 
 def iqr_flag_and_cap(raw: DataFrame) -> DataFrame:
     """row_id, sales and shipping days with their outlier flags and capped copies."""
-    fact = cleaning_stages(raw).fact
+    return flags_of_fact(cleaning_stages(raw).fact)
+
+
+def flags_of_fact(fact: DataFrame) -> DataFrame:
+    """The outlier columns of a cleaned fact with their row_id and values."""
     return fact.select(
         "row_id", "sales", "sales_outlier_flag", "sales_capped",
         "shipping_days", "shipping_days_outlier_flag", "shipping_days_capped",

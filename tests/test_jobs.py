@@ -186,3 +186,22 @@ def test_stream_matches_a_direct_computation_on_the_tables(spark, small_folder,
         "year_month", "line_count", F.round("sales", 2).cast("decimal(38,2)").alias("total_sales")
     )
     assert _rows(got) == _rows(expected)
+
+
+def test_csv_export_files_parse_like_their_lines(spark, small_folder, scratch):
+    from ordercraft.sources.csv_text import read_csv_exports
+    from ordercraft.sources.tables import read_order_csv_text
+
+    lines = read_order_csv_text(spark, small_folder)
+    folder = os.path.join(scratch, "exports")
+    # Write each export file back to disk, one text file per file name.
+    for (name,) in lines.select("file_name").distinct().collect():
+        text = "\n".join(r.line for r in lines.where(F.col("file_name") == name).orderBy("line_no").select("line").collect())
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text + "\n")
+    from_files = read_csv_exports(spark, os.path.join(folder, "exports", "*", "*.csv"))
+    from_table = parse_csv_lines(lines)
+    strip = F.regexp_extract("file_name", r"(exports/[^/]+/[^/]+)$", 1).alias("file_name")
+    assert _rows(from_files.rows.withColumn("file_name", strip)) == _rows(from_table.rows)
+    assert _rows(from_files.quarantine.withColumn("file_name", strip)) == _rows(from_table.quarantine)
