@@ -298,7 +298,7 @@ def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
         raw_lines(spark, folder),
         os.path.join(folder, "order_line_updates*.parquet"),
         f"{wh.root}/monthly_sales_{_digest(folder)}",
-        base_path=folder,
+        updates_base_path=folder,
     )
 
 

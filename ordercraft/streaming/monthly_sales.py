@@ -8,6 +8,9 @@ three small state tables by ``foreachBatch``:
 * ``monthly`` - line count and unrounded sales per month over the current lines;
 * ``commits`` - the epochs already folded in.
 
+The base lines' contributions are staged once, partitioned by blocks of row ids;
+a micro-batch reads only the blocks its row ids fall in.
+
 For each micro-batch only the touched row ids are looked up: a row's previous
 contribution (its earlier update, or its base line) is subtracted from its month
 and the new one added, so months changed by late rows are updated without
@@ -31,6 +34,9 @@ from ordercraft.schema import UPDATES_SCHEMA
 from ordercraft.session import checkpoint_root
 
 MONTHLY_SCHEMA = "year_month string, line_count bigint, sales decimal(38,4)"
+BASE_SCHEMA = "row_id bigint, year_month string, sales decimal(18,4), block bigint"
+# Row ids per partition of the staged base contributions.
+ROW_ID_BLOCK = 1 << 20
 LATEST_SCHEMA = "row_id bigint, delivered_at timestamp, batch_id bigint, year_month string, sales decimal(18,4)"
 
 
@@ -70,20 +76,29 @@ class MonthlySalesState:
     def write(self, df: DataFrame, name: str, epoch: int) -> None:
         df.write.mode("overwrite").parquet(self._path(name, epoch))
 
+    def base_path(self) -> str:
+        return f"{self.root}/base_contributions"
+
+    def base_contributions(self) -> DataFrame:
+        return self.spark.read.schema(BASE_SCHEMA).parquet(self.base_path())
+
     def commit(self, epoch: int) -> None:
         self.spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("append").parquet(self._path("commits"))
 
 
 def initialise(state: MonthlySalesState, base: DataFrame) -> None:
-    """Epoch -1: monthly totals of the base lines, no updates yet."""
+    """Epoch -1: monthly totals of the base lines, no updates yet, and the base
+    contributions staged by row-id block."""
     if state.last_epoch() is not None:
         return
-    state.write(monthly_totals(contributions(base)), "monthly", -1)
+    contrib = contributions(base).withColumn("block", F.floor(F.col("row_id") / F.lit(ROW_ID_BLOCK)).cast("bigint"))
+    contrib.write.mode("overwrite").partitionBy("block").parquet(state.base_path())
+    state.write(monthly_totals(state.base_contributions()), "monthly", -1)
     state.write(state.spark.createDataFrame([], LATEST_SCHEMA), "latest", -1)
     state.commit(-1)
 
 
-def fold_batch(state: MonthlySalesState, base: DataFrame, batch: DataFrame, epoch: int) -> None:
+def fold_batch(state: MonthlySalesState, batch: DataFrame, epoch: int) -> None:
     """Fold one micro-batch of update rows into the state (no-op for a committed epoch)."""
     last = state.last_epoch()
     if last is not None and epoch <= last:
@@ -99,9 +114,14 @@ def fold_batch(state: MonthlySalesState, base: DataFrame, batch: DataFrame, epoc
         parse_decimal_text("_v.sales").alias("sales"),
     )
     # Previous state of the touched rows: an earlier update, else the base line.
-    touched = incoming.select("row_id")
-    earlier = prev_latest.join(touched, "row_id", "left_semi")
-    base_touched = contributions(base.join(touched, "row_id", "left_semi")).join(earlier.select("row_id"), "row_id", "left_anti")
+    touched = incoming.select("row_id", F.floor(F.col("row_id") / F.lit(ROW_ID_BLOCK)).cast("bigint").alias("block"))
+    earlier = prev_latest.join(touched.select("row_id"), "row_id", "left_semi")
+    # Only the row-id blocks this batch touches are read (a short list of block numbers).
+    blocks = [r.block for r in touched.select("block").distinct().collect()]
+    base_rows = state.base_contributions().where(F.col("block").isin(blocks))
+    base_touched = base_rows.join(touched, ["block", "row_id"], "left_semi").select("row_id", "year_month", "sales").join(
+        earlier.select("row_id"), "row_id", "left_anti"
+    )
     before = earlier.select("row_id", F.struct("delivered_at", "batch_id").alias("_ver"), "year_month", "sales").unionByName(
         base_touched.select("row_id", F.lit(None).cast("struct<delivered_at:timestamp,batch_id:bigint>").alias("_ver"), "year_month", "sales")
     )
@@ -140,7 +160,7 @@ def run_monthly_sales_stream(
     base: DataFrame,
     updates_path: str,
     state_root: str,
-    base_path: str | None = None,
+    updates_base_path: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the update files at ``updates_path`` (a folder or glob) through the
@@ -151,13 +171,13 @@ def run_monthly_sales_stream(
     state = MonthlySalesState(spark, state_root)
     initialise(state, base)
     reader = spark.readStream.schema(UPDATES_SCHEMA)
-    if base_path:
-        reader = reader.option("basePath", base_path)
+    if updates_base_path:
+        reader = reader.option("basePath", updates_base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     updates = reader.parquet(updates_path).select(*[f.name for f in UPDATES_SCHEMA.fields])
     query = (
-        updates.writeStream.foreachBatch(lambda df, epoch: fold_batch(state, base, df, epoch))
+        updates.writeStream.foreachBatch(lambda df, epoch: fold_batch(state, df, epoch))
         .option("checkpointLocation", f"{state_root}/stream_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -178,7 +178,7 @@ def test_stream_counts_each_line_once_at_its_latest_version(spark, scratch):
 def test_stream_matches_a_direct_computation_on_the_tables(spark, small_folder, scratch):
     base = read_order_lines_raw(spark, small_folder)
     updates = read_order_line_updates(spark, small_folder)
-    got = run_monthly_sales_stream(spark, base, os.path.join(small_folder, "order_line_updates*.parquet"), os.path.join(scratch, "s"), base_path=small_folder)
+    got = run_monthly_sales_stream(spark, base, os.path.join(small_folder, "order_line_updates*.parquet"), os.path.join(scratch, "s"), updates_base_path=small_folder)
     from ordercraft.streaming.monthly_sales import contributions, monthly_totals
 
     current = _brute_force_current(spark, base, updates)
