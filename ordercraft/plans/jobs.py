@@ -38,12 +38,13 @@ class CleaningReport:
     report: DataFrame  # one row: postal codes, dates left null; duplicates found and removed
 
 
-def clean_and_save(raw: DataFrame, warehouse: Warehouse, table: str = FACT_TABLE) -> CleaningReport:
+def clean_and_save(raw: DataFrame, warehouse: Warehouse, table: str = FACT_TABLE, partition_by=("order_year",)) -> CleaningReport:
     """Clean raw lines, save the fact as ``table`` (replacing it) and report the
     nulls left in postal_code, order_date and ship_date and the duplicate rows found
-    and removed.  The report counts the saved table, not a second cleaning run."""
+    and removed.  The report counts the saved table, not a second cleaning run.
+    The table is partitioned by order year so year filters skip whole folders."""
     st = cleaning_stages(raw)
-    saved = warehouse.save_table(st.fact, table)
+    saved = warehouse.save_table(st.fact, table, partition_by).select(*st.fact.columns)
     keys = [c for c in st.imputed.columns if c != "row_id"]
     dups = st.imputed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("duplicate_rows_found"),
