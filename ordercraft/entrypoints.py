@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordercraft.plans import business, explore, jobs, quality, views
 from ordercraft.plans import incremental as refresh
 from ordercraft.operators.cleaning import iqr_fences
-from ordercraft.plans.clean import CleaningStages, audit_of_stages, cleaning_stages, imputation_review
+from ordercraft.plans.clean import CLEANED_FACT_CTE, CleaningStages, audit_of_stages, cleaning_stages, imputation_review
 from ordercraft.plans.incremental import RefreshState
 from ordercraft.sources.csv_text import header_columns, parse_csv_lines
 from ordercraft.sources.tables import read_order_csv_text, read_order_line_updates, read_order_lines_raw
@@ -273,6 +273,13 @@ ORDER BY total_sales DESC
 LIMIT :top"""
 
 
+# The example query with the binds filled in, as reference SQL (DuckDB) over the raw lines.
+REGION_SEGMENT_REFERENCE_SQL = CLEANED_FACT_CTE + """
+SELECT region, count(DISTINCT order_id) AS orders, CAST(round(sum(sales), 2) AS DECIMAL(38,2)) AS total_sales
+FROM f WHERE segment = 'Consumer' AND order_year >= 2016
+GROUP BY region HAVING sum(sales) > 1000 ORDER BY total_sales DESC LIMIT 3"""
+
+
 def parameterized_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Run a parameterised SQL query (binds in WHERE, HAVING and LIMIT) over the warehouse."""
     wh = sales_warehouse(spark)

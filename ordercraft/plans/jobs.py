@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordercraft.plans import business as _business
 from ordercraft.plans.business import BUSINESS_QUESTIONS
-from ordercraft.plans.clean import cleaning_stages
+from ordercraft.plans.clean import CLEANED_FACT_CTE, cleaning_stages
 from ordercraft.plans.explore import dim_customers, dim_products, unique_key_check
 from ordercraft.plans.views import VIEW_SQL
 from ordercraft.schema import FACT_SCHEMA
@@ -177,3 +178,53 @@ def run_sql(spark: SparkSession, warehouse: Warehouse, sql: str, params: dict |
 def export_folder(warehouse: Warehouse, name: str) -> str:
     """A folder for exported files beside the warehouse tables."""
     return os.path.join(warehouse.root, "exports", name)
+
+
+# Reference SQL (DuckDB) of the job outputs over the raw lines.
+_TABLE_COUNTS = """
+SELECT 'order_lines' AS table_name, count(*) AS row_count FROM f
+UNION ALL SELECT 'customers', count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) FROM f
+UNION ALL SELECT 'products', count(DISTINCT product_id) + max(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) FROM f"""
+
+BUILD_WAREHOUSE_SQL = CLEANED_FACT_CTE + _TABLE_COUNTS
+
+_VIEW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({sql.format(fact='f')})) AS row_count"
+    for name, sql in VIEW_SQL.items()
+)
+
+REGISTER_VIEWS_SQL = CLEANED_FACT_CTE + _VIEW_COUNTS
+
+WAREHOUSE_SUMMARY_SQL = CLEANED_FACT_CTE + ", t AS (" + _TABLE_COUNTS + ") " + " UNION ALL ".join(
+    f"SELECT 'view' AS object_type, '{name}' AS name, CAST(NULL AS BIGINT) AS row_count" for name in sorted(VIEW_SQL)
+) + " UNION ALL SELECT 'table', table_name, row_count FROM t"
+
+_QUESTION_SQL = {
+    "bq01_top_products": _business.TOP_PRODUCTS_SQL,
+    "bq02_top_customers": _business.TOP_CUSTOMERS_SQL,
+    "bq03_monthly_trend": _business.MONTHLY_TREND_SQL,
+    "bq04_region_share": _business.REGION_SHARE_SQL,
+    "bq05_category_performance": _business.CATEGORY_PERFORMANCE_SQL,
+    "bq06_top_products_by_average": _business.TOP_PRODUCTS_BY_AVERAGE_SQL,
+    "bq07_spend_tiers": _business.SPEND_TIERS_SQL,
+    "bq08_order_value": _business.ORDER_VALUE_SQL,
+    "bq09_state_pareto": _business.STATE_PARETO_SQL,
+    "bq10_subcategory_share": _business.SUBCATEGORY_SHARE_SQL,
+    "bq11_ship_mode_performance": _business.SHIP_MODE_PERFORMANCE_SQL,
+    "bq12_yearly_growth": _business.YEARLY_GROWTH_SQL,
+}
+
+BUSINESS_REPORT_SQL = CLEANED_FACT_CTE + " UNION ALL ".join(
+    f"SELECT '{name}' AS question, (SELECT count(*) FROM ({sql[len(CLEANED_FACT_CTE):]})) AS row_count"
+    for name, sql in _QUESTION_SQL.items()
+)
+
+CLEANING_REPORT_SQL = CLEANED_FACT_CTE + """,
+g AS (SELECT count(*) AS n FROM imputed
+      GROUP BY order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country, city, state,
+               postal_code, region, product_id, category, sub_category, product_name, sales)
+SELECT count(*) AS fact_rows, count_if(postal_code IS NULL) AS postal_code_nulls,
+       count_if(order_date IS NULL) AS order_date_nulls, count_if(ship_date IS NULL) AS ship_date_nulls,
+       (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM g)::BIGINT AS duplicate_rows_found,
+       (SELECT coalesce(sum(n - 1), 0) FROM g)::BIGINT AS duplicate_rows_removed
+FROM f"""
