@@ -253,3 +253,28 @@ def test_seeded_sample_is_repeatable_and_exact(spark):
     c = sorted(r.row_id for r in explore.seeded_sample(f, 20, seed=2).collect())
     assert a == b and len(a) == 20 and a != c
     assert explore.seeded_sample(f, 500).count() == 200
+
+
+def test_all_null_sales_give_null_means_and_no_errors(spark):
+    f = _fact(spark, [
+        {"category": "A", "order_id": "1", "sales": None, "ship_mode": "X"},
+        {"category": "A", "order_id": "2", "sales": None, "ship_mode": "X"},
+        {"category": "B", "order_id": "3", "sales": Decimal("2.5"), "ship_mode": None},
+    ])
+    got = {r.category: (r.total_sales, r.avg_sale) for r in explore.category_totals(f).collect()}
+    assert got == {"A": (None, None), "B": (Decimal("2.50"), Decimal("2.50"))}
+    shares = {r.region: r.revenue_share_pct for r in business.region_share(f).collect()}
+    assert shares == {None: 100.0}
+    zero = _fact(spark, [{"region": "R", "sales": Decimal("0")}])
+    assert business.region_share(zero).collect()[0].revenue_share_pct is None
+    growth = business.yearly_growth(_fact(spark, [{"order_year": y, "sales": Decimal(v)} for y, v in ((2015, 0), (2016, 5))]))
+    assert [r.yoy_growth_pct for r in growth.collect()] == [None, None]
+
+
+def test_limit_lines_are_rows_of_the_fact(spark):
+    f = _fact(spark, [{"order_id": str(i), "sales": Decimal(i)} for i in range(30)])
+    got = explore.limit_lines(f, 7).collect()
+    assert len(got) == 7 and len({r.row_id for r in got}) == 7
+    by_id = {r.row_id: r for r in f.collect()}
+    assert all(by_id[r.row_id].order_id == r.order_id and by_id[r.row_id].sales == r.sales for r in got)
+    assert explore.limit_lines(f, 100).count() == 30
