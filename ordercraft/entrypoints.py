@@ -313,3 +313,8 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Save the cleaned fact and report its rows, the nulls left in postal_code,
     order_date and ship_date, and the duplicate rows found and removed."""
     return jobs.clean_and_save(raw_lines(spark, folder), sales_warehouse(spark)).report
+
+
+def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered update batch: lines, new lines, corrections and order months touched."""
+    return refresh.refresh_changes(raw_lines(spark, folder), read_order_line_updates(spark, folder))
