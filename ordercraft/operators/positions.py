@@ -18,7 +18,7 @@ rows the same way; nothing has to be sampled, materialised or checkpointed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,9 +69,11 @@ def prefix_positions(
     band: Column,
     weight: str | Column | None = None,
     out_col: str = "position",
+    weights: Mapping[str, str | Column | None] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the total ``weight`` (default 1 per row) of the rows that come
     strictly before each row within its ``partition_by`` group, in ``order_by`` order.
+    ``weights`` (output column -> weight) computes several such sums in the same pass.
 
     ``band`` must never decrease along ``order_by`` (see :func:`log_band` and
     :func:`block_band`).  With unit weights and a total order this is
@@ -80,22 +82,27 @@ def prefix_positions(
     quantile positions.  Rows that tie on every ordering column are ordered
     arbitrarily among themselves."""
     part = list(partition_by)
-    w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    banded = df.withColumn("_pos_w", w.cast("long")).withColumn("_pos_band", band)
+    sums = dict(weights) if weights is not None else {out_col: weight}
+    names = {out: f"_pos_w{i}" for i, out in enumerate(sums)}
 
+    def as_col(w):
+        return F.lit(1) if w is None else (F.col(w) if isinstance(w, str) else w)
+
+    banded = df.select("*", *[as_col(w).cast("long").alias(names[o]) for o, w in sums.items()], band.alias("_pos_band"))
     inner = (
         Window.partitionBy(*part, "_pos_band")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    numbered = banded.withColumn("_pos_in_band", F.coalesce(F.sum("_pos_w").over(inner), F.lit(0)))
-
-    band_totals = banded.groupBy(*part, "_pos_band").agg(F.sum("_pos_w").alias("_pos_band_w"))
+    numbered = banded.select(
+        "*", *[F.coalesce(F.sum(n).over(inner), F.lit(0)).alias(f"{n}_in") for n in names.values()]
+    )
+    band_totals = banded.groupBy(*part, "_pos_band").agg(*[F.sum(n).alias(f"{n}_band") for n in names.values()])
     earlier = Window.partitionBy(*part).orderBy("_pos_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = band_totals.select(
         *[F.col(c).alias(f"_pos_k_{i}") for i, c in enumerate(part)],
         F.col("_pos_band").alias("_pos_k_band"),
-        F.coalesce(F.sum("_pos_band_w").over(earlier), F.lit(0)).alias("_pos_offset"),
+        *[F.coalesce(F.sum(f"{n}_band").over(earlier), F.lit(0)).alias(f"{n}_off") for n in names.values()],
     )
     cond = F.col("_pos_band") == F.col("_pos_k_band")
     for i, c in enumerate(part):
@@ -103,7 +110,7 @@ def prefix_positions(
     joined = numbered.join(offsets, cond, "inner")
     return joined.select(
         *[F.col(c) for c in df.columns],
-        (F.col("_pos_in_band") + F.col("_pos_offset")).cast("long").alias(out_col),
+        *[(F.col(f"{n}_in") + F.col(f"{n}_off")).cast("long").alias(o) for o, n in names.items()],
     )
 
 
@@ -121,14 +128,15 @@ def dense_and_competition_ranks(
 
     rank = 1 + rows with a strictly better value; dense rank = 1 + distinct better
     values.  Both are prefix sums over the distinct values, weighted by their row
-    count and by one, and share one band assignment."""
+    count and by one, computed in the same pass."""
     part = list(partition_by)
     distinct_values = df.groupBy(*part, value_col).agg(F.count(F.lit(1)).alias("_rk_rows"))
     v = F.col(value_col)
     order = [v.desc_nulls_last()] if descending else [v.asc_nulls_last()]
     band = log_band(v, descending=descending)
-    ranked = prefix_positions(distinct_values, part, order, band, weight="_rk_rows", out_col="_rk_before")
-    ranked = prefix_positions(ranked, part, order, band, weight=None, out_col="_rk_dense_before")
+    ranked = prefix_positions(
+        distinct_values, part, order, band, weights={"_rk_before": "_rk_rows", "_rk_dense_before": None}
+    )
     ranked = ranked.select(
         *[F.col(c).alias(f"_rk_k_{i}") for i, c in enumerate([*part, value_col])],
         (F.col("_rk_before") + 1).cast("int").alias(rank_col),
