@@ -205,3 +205,46 @@ def test_csv_export_files_parse_like_their_lines(spark, small_folder, scratch):
     strip = F.regexp_extract("file_name", r"(exports/[^/]+/[^/]+)$", 1).alias("file_name")
     assert _rows(from_files.rows.withColumn("file_name", strip)) == _rows(from_table.rows)
     assert _rows(from_files.quarantine.withColumn("file_name", strip)) == _rows(from_table.quarantine)
+
+
+def test_stream_folds_one_file_per_trigger_in_delivery_order(spark, scratch):
+    base = spark.createDataFrame([(1, "05/01/2018", "10.00")], "row_id bigint, order_date string, sales string").select(
+        "row_id", F.lit("O-1").alias("order_id"), "order_date",
+        *[F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS[3:-1]], "sales",
+    ).select(*RAW_COLUMNS)
+    updates_dir = os.path.join(scratch, "updates")
+    deliveries = [
+        [_update_row(1, dt.datetime(2019, 1, 1), 1, "05/01/2018", "11.00")],
+        [_update_row(2, dt.datetime(2019, 1, 2), 1, "05/03/2018", "12.00"), _update_row(2, dt.datetime(2019, 1, 2), 2, "x", "1")],
+        [_update_row(3, dt.datetime(2019, 1, 3), 2, "06/03/2018", "4.00")],
+    ]
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, UPDATES_SCHEMA).coalesce(1).write.parquet(os.path.join(updates_dir, f"b{i}"))
+    got = run_monthly_sales_stream(
+        spark, base, os.path.join(updates_dir, "*"), os.path.join(scratch, "state"), max_files_per_trigger=1
+    )
+    assert {r.year_month: (r.line_count, r.total_sales) for r in got.collect()} == {"2018-03": (2, Decimal("16.00"))}
+
+
+def test_refresh_ignores_a_version_left_by_a_stopped_run(spark, small_folder, scratch):
+    base = read_order_lines_raw(spark, small_folder)
+    updates = read_order_line_updates(spark, small_folder)
+    state = RefreshState(spark, os.path.join(scratch, "state"))
+    batches = sorted(r.batch_id for r in updates.select("batch_id").distinct().collect())
+    incremental_refresh(base, updates.where(F.col("batch_id").isin(batches[:2])), state)
+    # A stopped run wrote the next version's folder but never logged it.
+    orphan = state.overrides().limit(1).withColumn("sales", F.lit("999999"))
+    orphan.write.mode("overwrite").parquet(f"{state.root}/overrides/v={state.current_version() + 1}")
+    expected = _rows(clean_order_lines(_brute_force_current(spark, base, updates)))
+    assert _rows(incremental_refresh(base, updates, state)) == expected
+
+
+def test_table_overwrite_replaces_rows_and_partitioning_keeps_them(spark, small_folder, scratch):
+    wh = Warehouse(spark, root=os.path.join(scratch, "wh"), database=f"wh_{uuid.uuid4().hex[:8]}")
+    fact = clean_order_lines(read_order_lines_raw(spark, small_folder))
+    first = jobs.table_overwrite(fact, wh, "lines")
+    assert _rows(first) == _rows(fact)
+    smaller = fact.where(F.col("order_year") == 2017)
+    assert _rows(jobs.table_overwrite(smaller, wh, "lines")) == _rows(smaller)
+    partitioned = jobs.table_overwrite(fact, wh, "lines", partition_by=("order_year",))
+    assert partitioned.columns == fact.columns and _rows(partitioned) == _rows(fact)
