@@ -187,7 +187,16 @@ correlation_matrix = _on_fact(quality.correlation_matrix)
 
 # Sources, sinks and warehouse jobs
 def _source_id(folder: str) -> str:
-    return os.path.abspath(folder)
+    """The input folder plus, where it is a local path, the size and modification
+    time of its input tables, so saved state built from other data is not reused."""
+    parts = [os.path.abspath(folder)]
+    for table in ("order_lines_raw", "order_line_updates", "order_csv_text"):
+        try:
+            st = os.stat(os.path.join(folder, f"{table}.parquet"))
+            parts.append(f"{table}:{st.st_size}:{st.st_mtime_ns}")
+        except OSError:
+            continue
+    return "|".join(parts)
 
 
 def _digest(folder: str) -> str:
