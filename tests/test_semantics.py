@@ -278,3 +278,38 @@ def test_limit_lines_are_rows_of_the_fact(spark):
     by_id = {r.row_id: r for r in f.collect()}
     assert all(by_id[r.row_id].order_id == r.order_id and by_id[r.row_id].sales == r.sales for r in got)
     assert explore.limit_lines(f, 100).count() == 30
+
+
+def _title_reference(text):
+    """Character-by-character version of the title-case rule, for comparison."""
+    import unicodedata
+
+    spaces = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(
+        chr(c) for c in range(0x2000, 0x200B)
+    )
+    text = text.strip(spaces)
+    out, prev_letter = [], False
+    for ch in text:
+        letter = unicodedata.category(ch).startswith("L")
+        out.append((ch.lower() if prev_letter else ch.upper()) if letter else ch)
+        prev_letter = letter
+    return "".join(out)
+
+
+def test_title_case_matches_a_character_rule_on_random_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("aAbZzéÉñÑçÇøØ '-3.,/\t\xa0") + [" "])
+    samples = []
+
+    @settings(max_examples=300, suppress_health_check=list(HealthCheck), database=None)
+    @given(st.text(alphabet=alphabet, max_size=12))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(samples)], "i int, s string")
+    got = {r.i: r.t for r in df.select("i", title_case("s").alias("t")).collect()}
+    for i, text in enumerate(samples):
+        assert got[i] == _title_reference(text), repr(text)
