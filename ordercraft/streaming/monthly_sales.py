@@ -4,9 +4,11 @@ The updates are read with Structured Streaming; each micro-batch is folded into
 three small state tables by ``foreachBatch``:
 
 * ``latest`` - the latest version of every updated ``row_id`` seen so far, with the
-  month and parsed sales it contributes;
+  month and parsed sales it contributes, partitioned by blocks of row ids; an epoch
+  rewrites only the blocks it touches;
 * ``monthly`` - line count and unrounded sales per month over the current lines;
-* ``commits`` - the epochs already folded in.
+* ``commits`` - the epochs already folded in, with the blocks each rewrote; a
+  block's current state is the one written by its last committed epoch.
 
 The base lines' contributions are staged once, partitioned by blocks of row ids;
 a micro-batch reads only the blocks its row ids fall in.
@@ -64,9 +66,12 @@ class MonthlySalesState:
     def _path(self, name: str, epoch: int | None = None) -> str:
         return f"{self.root}/{name}" if epoch is None else f"{self.root}/{name}/e={epoch}"
 
+    def commits(self) -> DataFrame:
+        return self.spark.read.schema("epoch bigint, block bigint").parquet(self._path("commits"))
+
     def last_epoch(self) -> int | None:
         try:
-            return self.spark.read.parquet(self._path("commits")).agg(F.max("epoch").alias("e")).collect()[0].e
+            return self.commits().agg(F.max("epoch").alias("e")).collect()[0].e
         except AnalysisException:
             return None
 
@@ -76,14 +81,34 @@ class MonthlySalesState:
     def write(self, df: DataFrame, name: str, epoch: int) -> None:
         df.write.mode("overwrite").parquet(self._path(name, epoch))
 
+    def latest_of_blocks(self, blocks: list[int]) -> DataFrame:
+        """The latest-version rows of the given row-id blocks, each read from the last
+        committed epoch that rewrote it."""
+        empty = self.spark.createDataFrame([], LATEST_SCHEMA)
+        if not blocks:
+            return empty
+        versions = (
+            self.commits().where(F.col("block").isin(blocks)).groupBy("block").agg(F.max("epoch").alias("epoch")).collect()
+        )
+        paths = [f"{self._path('latest', r.epoch)}/block={r.block}" for r in versions]
+        return self.spark.read.schema(LATEST_SCHEMA).parquet(*paths) if paths else empty
+
+    def write_latest(self, df: DataFrame, epoch: int) -> None:
+        with_block = df.withColumn("block", F.floor(F.col("row_id") / F.lit(ROW_ID_BLOCK)).cast("bigint"))
+        with_block.write.mode("overwrite").partitionBy("block").parquet(self._path("latest", epoch))
+
     def base_path(self) -> str:
         return f"{self.root}/base_contributions"
 
     def base_contributions(self) -> DataFrame:
         return self.spark.read.schema(BASE_SCHEMA).parquet(self.base_path())
 
-    def commit(self, epoch: int) -> None:
-        self.spark.createDataFrame([(epoch,)], "epoch bigint").write.mode("append").parquet(self._path("commits"))
+    def commit(self, epoch: int, blocks: list[int]) -> None:
+        """Record the epoch and the blocks it rewrote, in one write."""
+        rows = [(epoch, b) for b in blocks] or [(epoch, None)]
+        self.spark.createDataFrame(rows, "epoch bigint, block bigint").coalesce(1).write.mode("append").parquet(
+            self._path("commits")
+        )
 
 
 def initialise(state: MonthlySalesState, base: DataFrame) -> None:
@@ -94,8 +119,7 @@ def initialise(state: MonthlySalesState, base: DataFrame) -> None:
     contrib = contributions(base).withColumn("block", F.floor(F.col("row_id") / F.lit(ROW_ID_BLOCK)).cast("bigint"))
     contrib.write.mode("overwrite").partitionBy("block").parquet(state.base_path())
     state.write(monthly_totals(state.base_contributions()), "monthly", -1)
-    state.write(state.spark.createDataFrame([], LATEST_SCHEMA), "latest", -1)
-    state.commit(-1)
+    state.commit(-1, [])
 
 
 def fold_batch(state: MonthlySalesState, batch: DataFrame, epoch: int) -> None:
@@ -104,7 +128,6 @@ def fold_batch(state: MonthlySalesState, batch: DataFrame, epoch: int) -> None:
     if last is not None and epoch <= last:
         return
     spark = state.spark
-    prev_latest = state.read("latest", LATEST_SCHEMA, last)
     prev_monthly = state.read("monthly", MONTHLY_SCHEMA, last)
 
     incoming = batch.groupBy("row_id").agg(F.max_by(F.struct("delivered_at", "batch_id", "order_date", "sales"), version_key()).alias("_v"))
@@ -115,9 +138,11 @@ def fold_batch(state: MonthlySalesState, batch: DataFrame, epoch: int) -> None:
     )
     # Previous state of the touched rows: an earlier update, else the base line.
     touched = incoming.select("row_id", F.floor(F.col("row_id") / F.lit(ROW_ID_BLOCK)).cast("bigint").alias("block"))
-    earlier = prev_latest.join(touched.select("row_id"), "row_id", "left_semi")
-    # Only the row-id blocks this batch touches are read (a short list of block numbers).
+    # Only the row-id blocks this batch touches are read and rewritten (a short list
+    # of block numbers).
     blocks = [r.block for r in touched.select("block").distinct().collect()]
+    prev_latest = state.latest_of_blocks(blocks)
+    earlier = prev_latest.join(touched.select("row_id"), "row_id", "left_semi")
     base_rows = state.base_contributions().where(F.col("block").isin(blocks))
     base_touched = base_rows.join(touched, ["block", "row_id"], "left_semi").select("row_id", "year_month", "sales").join(
         earlier.select("row_id"), "row_id", "left_anti"
@@ -151,8 +176,8 @@ def fold_batch(state: MonthlySalesState, batch: DataFrame, epoch: int) -> None:
     latest = prev_latest.join(new_rows.select("row_id"), "row_id", "left_anti").unionByName(new_rows)
     checkpoint_root(spark)
     state.write(monthly.checkpoint(eager=True), "monthly", epoch)
-    state.write(latest.checkpoint(eager=True), "latest", epoch)
-    state.commit(epoch)
+    state.write_latest(latest.checkpoint(eager=True), epoch)
+    state.commit(epoch, blocks)
 
 
 def run_monthly_sales_stream(

@@ -160,16 +160,19 @@ def test_stream_counts_each_line_once_at_its_latest_version(spark, scratch):
     updates_dir = os.path.join(scratch, "updates")
     t1, t2, t3 = (dt.datetime(2019, 1, d) for d in (1, 2, 3))
     # Batch 1 moves line 1 to February and adds line 4; its rows are sent twice.
-    b1 = [_update_row(1, t1, 1, "05/02/2018", "12.00"), _update_row(1, t1, 4, "07/01/2018", "3.00")] * 2
+    far = 3_000_000  # a row id in another block of the stream state
+    b1 = [_update_row(1, t1, 1, "05/02/2018", "12.00"), _update_row(1, t1, 4, "07/01/2018", "3.00"),
+          _update_row(1, t1, far, "07/01/2018", "2.00")] * 2
     spark.createDataFrame(b1, UPDATES_SCHEMA).coalesce(1).write.parquet(os.path.join(updates_dir, "b1"))
     state = os.path.join(scratch, "state")
     first = {r.year_month: (r.line_count, r.total_sales) for r in run_monthly_sales_stream(spark, base, os.path.join(updates_dir, "*"), state).collect()}
-    assert first == {"2018-01": (2, Decimal("8.00")), "2018-02": (1, Decimal("12.00"))}
+    assert first == {"2018-01": (3, Decimal("10.00")), "2018-02": (1, Decimal("12.00"))}
     # A later run picks up only the new batch: a late line and an older re-sent version.
-    b2 = [_update_row(2, t2, 5, "09/03/2016", "7.00"), _update_row(0, t1 - dt.timedelta(days=1), 1, "05/01/2018", "99.00")]
+    b2 = [_update_row(2, t2, 5, "09/03/2016", "7.00"), _update_row(0, t1 - dt.timedelta(days=1), 1, "05/01/2018", "99.00"),
+          _update_row(2, t2, far, "07/02/2018", "2.50")]
     spark.createDataFrame(b2, UPDATES_SCHEMA).coalesce(1).write.parquet(os.path.join(updates_dir, "b2"))
     second = {r.year_month: (r.line_count, r.total_sales) for r in run_monthly_sales_stream(spark, base, os.path.join(updates_dir, "*"), state).collect()}
-    assert second == {"2016-03": (1, Decimal("7.00")), "2018-01": (2, Decimal("8.00")), "2018-02": (1, Decimal("12.00"))}
+    assert second == {"2016-03": (1, Decimal("7.00")), "2018-01": (2, Decimal("8.00")), "2018-02": (2, Decimal("14.50"))}
     again = {r.year_month: (r.line_count, r.total_sales) for r in run_monthly_sales_stream(spark, base, os.path.join(updates_dir, "*"), state).collect()}
     assert again == second
     del t3
