@@ -10,7 +10,7 @@ from ordercraft.functions.money import exact_mean_2dp, money
 from ordercraft.operators.positions import block_band, dense_and_competition_ranks, log_band, prefix_positions
 from ordercraft.plans.business import SPEND_TIERS, growth_table, spend_tiers
 from ordercraft.plans.clean import CLEANED_FACT_CTE
-from ordercraft.plans.common import top_n, with_share
+from ordercraft.plans.common import top_n
 from ordercraft.plans.views import customer_summary
 from ordercraft.schema import CATEGORICAL_COLUMNS
 
