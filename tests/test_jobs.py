@@ -103,13 +103,20 @@ def test_build_and_bootstrap_warehouse(spark, small_folder, scratch):
     assert jobs.register_views(wh).count() == 5
 
 
-def test_duplicate_dimension_key_stops_the_build(spark, scratch):
-    wh = Warehouse(spark, root=os.path.join(scratch, "wh"), database=f"wh_{uuid.uuid4().hex[:8]}")
-    products = spark.createDataFrame([("P", "a"), ("P", "b")], "product_id string, product_name string")
-    from ordercraft.plans.explore import unique_key_check
+def test_duplicate_dimension_key_stops_the_build(spark, small_folder, scratch, monkeypatch):
+    from ordercraft.plans.explore import dim_customers, unique_key_check
 
+    products = spark.createDataFrame([("P", "a"), ("P", "b")], "product_id string, product_name string")
     assert [tuple(r) for r in unique_key_check(products, "product_id").collect()] == [("P", 2)]
 
+    # A customer dimension that repeats one id, to check that no dimension is written.
+    monkeypatch.setattr(jobs, "dim_customers", lambda fact: dim_customers(fact).unionByName(dim_customers(fact).limit(1)))
+    wh = Warehouse(spark, root=os.path.join(scratch, "wh"), database=f"wh_{uuid.uuid4().hex[:8]}")
+    with pytest.raises(jobs.DuplicateKeyError):
+        jobs.build_warehouse(read_order_lines_raw(spark, small_folder), wh, "src")
+    assert not wh.has_table("customers") and not wh.has_table("products")
+    assert not jobs.warehouse_is_complete(wh, "src")
+
 
 def test_parameterized_sql_binds_filters_having_and_limit(spark, small_folder, scratch):
     wh = Warehouse(spark, root=os.path.join(scratch, "wh"), database=f"wh_{uuid.uuid4().hex[:8]}")
