@@ -84,17 +84,23 @@ def duplicate_groups(df: DataFrame, order_col: str = "row_id") -> DataFrame:
     )
 
 
-def duplicate_rows(df: DataFrame, order_col: str = "row_id") -> DataFrame:
+def duplicate_members(df: DataFrame, order_col: str = "row_id") -> DataFrame:
     """Every row that has at least one duplicate (equal in all columns but
-    ``order_col``, nulls equal), unchanged, ordered by the compared columns then
-    ``order_col``.
+    ``order_col``, nulls equal), unchanged and unordered.
 
     Duplicate groups are found by aggregation and joined back null-safely, so even a
-    group holding a large share of the table is never gathered in one task."""
+    group of copies holding a large share of the table is never gathered in one task
+    (the join's skew handling splits it)."""
     keys = [c for c in df.columns if c != order_col]
     groups = duplicate_groups(df, order_col)
     cond = null_safe_join_condition(df, groups, keys)
-    out = df.join(groups, cond, "left_semi")
+    return df.join(groups, cond, "left_semi")
+
+
+def duplicate_rows(df: DataFrame, order_col: str = "row_id") -> DataFrame:
+    """:func:`duplicate_members` ordered by the compared columns, then ``order_col``."""
+    keys = [c for c in df.columns if c != order_col]
+    out = duplicate_members(df, order_col)
     return out.orderBy(*[F.col(c).asc_nulls_first() for c in keys], F.col(order_col))
 
 

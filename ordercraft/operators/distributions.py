@@ -104,25 +104,29 @@ def box_stats(df: DataFrame, value_col: str, by: Sequence[str] = (), k: float =
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns`` (diagonal included)
     over rows where both values are non-null; null with fewer than two such rows or
-    a constant column, never an error.  One aggregation pass computes the centred
-    sums of all pairs."""
-    cols = {c: F.col(c).cast("double") for c in columns}
-    aggs = []
-    for i, (a, b) in enumerate(itertools.combinations_with_replacement(columns, 2)):
-        aggs += [
-            F.regr_count(cols[b], cols[a]).alias(f"_n{i}"),
-            F.regr_sxx(cols[b], cols[a]).alias(f"_sxx{i}"),
-            F.regr_syy(cols[b], cols[a]).alias(f"_syy{i}"),
-            F.regr_sxy(cols[b], cols[a]).alias(f"_sxy{i}"),
-        ]
-    one = df.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(itertools.combinations_with_replacement(columns, 2)):
-        n, sxx, syy, sxy = (F.col(f"_{m}{i}") for m in ("n", "sxx", "syy", "sxy"))
-        valid = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.lit(1.0) if a == b else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-        corr = F.when(valid, r)
-        entries.append(F.struct(F.lit(a).alias("column_x"), F.lit(b).alias("column_y"), corr.alias("correlation")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("column_x"), F.lit(a).alias("column_y"), corr.alias("correlation")))
-    return one.select(F.explode(F.array(*entries)).alias("_e")).select("_e.column_x", "_e.column_y", "_e.correlation")
+    a constant column, never an error.
+
+    Each row is unpivoted into one (x, y) pair per column pair and grouped by pair,
+    so one pass with four centred-sum aggregates serves all pairs and stays inside
+    whole-stage code generation (a single aggregate over all pairs would not)."""
+    pairs = list(itertools.combinations_with_replacement(columns, 2))
+    long = df.select(F.explode(F.array(*[
+        F.struct(
+            F.lit(a).alias("column_x"), F.lit(b).alias("column_y"),
+            F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
+        )
+        for a, b in pairs
+    ])).alias("_p")).select("_p.*")
+    sums = long.groupBy("column_x", "column_y").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"),
+    )
+    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("column_x") == F.col("column_y"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    )
+    upper = sums.select("column_x", "column_y", F.when(valid, r).alias("correlation"))
+    lower = upper.where(F.col("column_x") != F.col("column_y")).select(
+        F.col("column_y").alias("column_x"), F.col("column_x").alias("column_y"), "correlation"
+    )
+    return upper.unionByName(lower)

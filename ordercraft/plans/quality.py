@@ -12,6 +12,7 @@ from ordercraft.operators import distributions as D
 from ordercraft.operators import profiling as P
 from ordercraft.plans.clean import CLEANED_FACT_CTE, SALES_TRIMMED_SQL, cleaning_stages, date_sql, title_sql
 from ordercraft.schema import CATEGORICAL_COLUMNS, RAW_COLUMNS, RAW_TEXT_COLUMNS
+from ordercraft.session import stage_table
 
 DESCRIBED_FACT_COLUMNS = (
     "row_id", "postal_code", "sales", "order_year", "order_month", "shipping_days", "sales_capped", "shipping_days_capped",
@@ -108,8 +109,14 @@ DEDUP_KEEP_FIRST_SQL = CLEANED_FACT_CTE + "SELECT * FROM deduplicated"
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Every imputed line that has a duplicate, in compared-column order."""
-    return C.duplicate_rows(impute_group_mode(raw), "row_id")
+    """Every imputed line that has a duplicate, in compared-column order.
+
+    The duplicates are a small share of the lines; they are staged once so the
+    ordering samples and sorts only them instead of re-running the imputation and
+    the join."""
+    members = stage_table(C.duplicate_members(impute_group_mode(raw), "row_id"), "duplicate-rows")
+    keys = [c for c in members.columns if c != "row_id"]
+    return members.orderBy(*[F.col(c).asc_nulls_first() for c in keys], F.col("row_id"))
 
 
 DUPLICATE_ROWS_SQL = CLEANED_FACT_CTE + f"""
