@@ -313,3 +313,11 @@ def test_title_case_matches_a_character_rule_on_random_text(spark):
     got = {r.i: r.t for r in df.select("i", title_case("s").alias("t")).collect()}
     for i, text in enumerate(samples):
         assert got[i] == _title_reference(text), repr(text)
+
+
+def test_large_samples_take_the_same_lines_as_the_top_n_merge(spark):
+    f = _fact(spark, [{"sales": Decimal(i)} for i in range(3000)]).repartition(5)
+    small = sorted(r.row_id for r in explore.seeded_sample(f, 700, seed=3).collect())
+    banded = sorted(r.row_id for r in explore.seeded_sample(f, 700, seed=3, top_n_limit=10).collect())
+    assert small == banded and len(banded) == 700
+    assert explore.seeded_sample(f, 5000, seed=3, top_n_limit=10).count() == 3000
