@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import atexit
 import tempfile
 import uuid
 
@@ -28,16 +28,25 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True when all executors share the machine of the driver process."""
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.  Only when the session
-    has none (a local run) is a fresh folder under the system temp dir set."""
+    """The shared folder named by ``spark.checkpoint.dir``.  A local session without
+    the setting gets a fresh folder under the system temp dir; a cluster session
+    raises, because its executors cannot see each other's local disks."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ordercraft-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return str(root)
+    return str(root).rstrip("/")
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -52,16 +61,46 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
+#: Folders that this process made, removed by :func:`drop_staged` or at exit.
+_STAGED: dict[str, SparkSession] = {}
+
+
+def stage_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the shared checkpoint folder, owned by this process."""
+    path = f"{checkpoint_root(spark)}/staged/{unique_name(name)}"
+    _STAGED[path] = spark
+    return path
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder
     and return it read back.  Used where one intermediate result feeds several
     branches of a plan: every branch then scans the same files (with column pruning)
-    instead of recomputing the shuffles that made them."""
+    instead of recomputing the shuffles that made them.  The files survive lost
+    executors; they go with :func:`drop_staged` or when the process ends."""
     spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), "staged", unique_name(name))
+    path = stage_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    staged.staged_path = path
+    return staged
+
+
+def drop_staged(*tables: DataFrame) -> None:
+    """Delete tables made by :func:`stage_table` once nothing reads them any more."""
+    for table in tables:
+        _delete_staged(getattr(table, "staged_path", ""))
+
+
+def _delete_staged(path: str) -> None:
+    spark = _STAGED.pop(path, None)
+    if spark is not None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+@atexit.register
+def _drop_all_staged() -> None:
+    for path, spark in list(_STAGED.items()):
+        if spark.sparkContext._jsc is not None and not spark.sparkContext._jsc.sc().isStopped():
+            _delete_staged(path)
