@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercraft.llm import exact_dedup, mixing, packing, simhash_dedup
+from ordercraft.llm import divergence_rules, exact_dedup, license_scan, mixing, ngram_quality, packing, simhash_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +24,21 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
 
 
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return license_scan.find_licenses(_table(spark, folder, "documents"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its rule counts and the filter's verdict."""
+    return divergence_rules.quality_rules(_table(spark, folder, "documents"))
+
+
+def ngram_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its perplexity and the verdict."""
+    return ngram_quality.ngram_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint and near-duplicate group."""
     return simhash_dedup.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, radius=4)
