@@ -6,8 +6,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordercraft.llm import divergence_rules, exact_dedup, license_scan, mixing, ngram_quality, packing, simhash_dedup
+from ordercraft.llm import divergence_rules, exact_dedup, license_scan, mixing, ngram_quality, packing, passage_dedup, simhash_dedup, suffix_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +54,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a weighted mix of all sources takes."""
     mix = mixing.mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), budget_share=1.5, max_repeats=2)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "times")
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of 100 bytes that occur earlier."""
+    found = suffix_dedup.remove_repeated_bytes(_table(spark, folder, "documents"), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without 13-word passages of earlier documents."""
+    found = passage_dedup.remove_repeated_passages(_table(spark, folder, "documents"), length=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
