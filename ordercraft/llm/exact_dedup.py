@@ -23,6 +23,9 @@ BUCKET_ENTRIES = 1 << 15
 #: BUCKET_ENTRIES << DIRECTORY_BITS entries, buckets grow instead.
 DIRECTORY_BITS = 20
 
+#: Columns of the index besides the document ids.
+INDEX = "bucket int, key bigint, chain int, text_sha256 string"
+
 
 def split_buckets(cells: Mapping[int, int], bits: int, capacity: int) -> list[tuple[int, int]]:
     """Buckets of an extendible-hash directory as (prefix, depth), in key order.
@@ -76,7 +79,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .write.partitionBy("bucket").parquet(path)
     )
     drop_staged(entries)
-    return docs.sparkSession.read.parquet(path), path
+    return docs.sparkSession.read.schema(f"{INDEX}, keep_id {entries.schema['keep_id'].dataType.simpleString()}, copies bigint").parquet(path), path
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
