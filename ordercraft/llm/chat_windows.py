@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercraft.llm.packing import WordEncoder
+from ordercraft.llm.packing import word_encoder
 from ordercraft.session import stage_table
 
 CONTROL = r"/?(?:s>|INST\]|SYS\])"
@@ -57,9 +57,9 @@ def turn_tokens(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     """Adds ``tokens``, the number of token ids of each turn's text and its marks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
-            n = [len(ids) // 4 + TURN_TOKENS for ids in encoder.encode(batch.column("text").to_pylist())]
+            n = [len(encoder.encode([text])[0]) // 4 + TURN_TOKENS for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(n, pa.int64())], names=[*batch.schema.names, "tokens"])
 
     fields = ", ".join(f"{c} {kind}" for c, kind in turns.dtypes)

@@ -7,13 +7,15 @@ over the room left in each sequence finds that one in logarithmic time."""
 
 from __future__ import annotations
 
-import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ from ordercraft.session import stage_table
 
 #: Pieces per group; enough that sequences fill up, few enough for one task.
 GROUP_PIECES = 10_000
-#: Encoded words remembered by a worker.
-CACHED_WORDS = 1_500_000
+#: Encoded words that a worker remembers, twice: in use and used before.
+CACHED_WORDS = 250_000
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -33,38 +35,63 @@ class WordEncoder:
 
     The tokenizer never joins characters across a single space between two visible
     ones, so a text can be encoded in parts that begin at such spaces, and most parts
-    have been met before.  ``encode`` gives the ids as little-endian 32-bit numbers."""
+    have been met before.  A new part is cut further, as the tokenizer itself cuts it
+    before merging.  ``encode`` gives the ids as little-endian 32-bit numbers."""
+
+    #: How byte-level BPE cuts text: contractions, words, numbers, signs, white space.
+    WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+    #: White space next to a space, where parts would not stand by themselves.
+    WIDE = re.compile(r"\A\s|\s | \s|\s\Z")
 
     def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        self.model = Tokenizer.from_file(tokenizer_file).model
+        # Byte-level BPE writes bytes as characters: visible Latin-1 ones as themselves,
+        # the others in order from code 256.
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = [b for b in range(256) if b not in visible]
+        self.chars = {b: 256 + n for n, b in enumerate(others)}
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
-    def _encode_all(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+    def _word(self, word: str) -> bytes:
+        ids = self.known.get(word) or self.before.get(word)
+        if ids is None:
+            tokens = self.model.tokenize(word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.chars))
+            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        self.known[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split, missing, known = [], set(), self.known
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.before = {}, self.known
+        known, before, whole = self.known, self.before, []
         for text in texts:
-            first, *rest = text.split(" ")
-            if rest and (not first or "" in rest or any(p[0].isspace() or p[-1].isspace() for p in (first, *rest))):
-                parts = [text]  # white space next to a space belongs together
-            else:
-                parts = [first, *(" " + p for p in rest)]
-            split.append(parts)
-            missing.update(p for p in parts if p not in known)
-        order = sorted(missing)
-        fresh = dict(zip(order, self._encode_all(order)))
-        whole = [b"".join([known[p] if p in known else fresh[p] for p in parts]) for parts in split]
-        known.update((k, v) for k, v in fresh.items() if len(k) <= 32)
-        if len(known) > CACHED_WORDS:
-            known.clear()
+            parts = [text] if self.WIDE.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+            for part in set(parts).difference(known):
+                ids = before.get(part)
+                if ids is None:
+                    stem = known.get(part[:-1]) if part[-1:] in (".", ",") and part[-2:-1].isalpha() else None
+                    ids = stem + self._word(part[-1]) if stem else b"".join(map(self._word, self.WORDS.findall(part)))
+                known[part] = ids
+            whole.append(b"".join([known[part] for part in parts]))
+            if len(parts) == 1:
+                known.pop(text, None)  # a whole text is rarely met again
         return whole
 
 
+_ENCODERS: dict[str, WordEncoder] = {}
+
+
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """This worker's encoder; its words stay known from one task to the next."""
+    if tokenizer_file not in _ENCODERS:
+        _ENCODERS[tokenizer_file] = WordEncoder(tokenizer_file)
+    return _ENCODERS[tokenizer_file]
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """The documents' token ids, each ended by ``end_id``, cut into pieces of at most
     ``sequence_tokens``: doc_id, start, length, ids_crc32, doc_tokens.
@@ -75,10 +102,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
+            for low in range(0, batch.num_rows, 64):
+                part = batch.slice(low, 64)
                 out: list[tuple] = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
                     ids += end

@@ -128,11 +128,11 @@ def repeated_passages(docs: DataFrame, length: int = 13, id_col: str = "doc_id",
     block = (length + 1) // 2
     rows = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("bigint").alias("doc_id"), text_of(docs, text_col).alias("text"))
     bits = W.shard_bits((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6)
-    hits = W.owned(_probes(rows, block, bits), _hit_anchors(block), np.uint32)
-    near = stage_table(W.runs(hits, before=length - block, after=1).withColumnRenamed("doc_id", "_id"), "anchor-hits")
+    hits = W.owned(_probes(rows, block, bits), _hit_anchors(block), np.uint32, bits, before=length - block, after=1)
+    near = stage_table(W.runs(hits).withColumnRenamed("doc_id", "_id"), "anchor-hits")
     close = lookup_join(rows, near, rows["doc_id"] == near["_id"], "inner")
-    later = W.owned(_extended(close, length, bits), _later, np.uint64)
-    found = stage_table(W.runs(later, before=0, after=length), "repeated-passages")
+    later = W.owned(_extended(close, length, bits), _later, np.uint64, bits, before=0, after=length)
+    found = stage_table(W.runs(later), "repeated-passages")
     drop_staged(near)
     return found
 

@@ -124,32 +124,48 @@ def _pack_spans(ids: np.ndarray, places: np.ndarray, sizes: np.ndarray, chosen:
     return np.column_stack([ids[chosen], places[chosen], sizes[chosen]]).astype(np.int64).tobytes()
 
 
-def later_repeats(texts: list[bytes], ids: np.ndarray, places: np.ndarray, length: int) -> list[tuple[int, int, int]]:
-    """(id, place, size) of every occurrence of a maximal repeat but the earliest, for
-    pieces of text that begin at ``places`` in the documents ``ids``."""
+def later_repeats(texts: list[bytes], ids: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """(id, place, size) of occurrences of maximal repeats, without the earliest of each,
+    for pieces of text that begin at ``places`` in the documents ``ids``.
+
+    Longer repeats come first, so an occurrence that is not the earliest is reported once,
+    with its longest repeat, and passed over in the shorter ones around it."""
     suffixes = SuffixArray(texts, length)
     where = places[suffixes.text] + suffixes.order - suffixes.firsts[suffixes.text]
     owner = ids[suffixes.text]
+    order = np.lexsort((where, owner))
     rank = np.empty(len(where), np.int64)
-    rank[np.lexsort((where, owner))] = np.arange(len(where))
-    rank, where, owner = rank.tolist(), where.tolist(), owner.tolist()
-    found = []
+    rank[order] = np.arange(len(where))
+    rank = rank.tolist()
+    following = list(range(len(rank) + 1))  # the next suffix that is still open
+    sizes = np.zeros(len(rank), np.int64)
+
+    def next_open(k: int) -> int:
+        while following[k] != k:
+            following[k] = following[following[k]]
+            k = following[k]
+        return k
+
     for size, low, high in suffixes.maximal_repeats(length):
-        earliest = min(rank[low:high])
-        found += [(owner[k], where[k], size) for k in range(low, high) if rank[k] != earliest]
-    return found
+        best = k = next_open(low)
+        while (k := next_open(k + 1)) < high:
+            later = k if rank[k] > rank[best] else best
+            best = best if later == k else k
+            sizes[later], following[later] = size, later + 1
+    found = sizes > 0
+    return np.column_stack([owner[found], where[found], sizes[found]])
 
 
-def _repeats(surroundings: DataFrame, length: int) -> DataFrame:
-    """(doc_id, spans) to remove; a span is start * 2^32 + end."""
+def _repeats(surroundings: DataFrame, length: int, bits: int) -> DataFrame:
+    """Packed spans to remove."""
 
     def decide(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        column = lambda name, kind: np.frombuffer(b"".join([r[name] for r in rows]), kind)
-        keys, ids, places, sizes = column("keys", np.uint64), column("ids", np.int64), column("places", np.int64), column("sizes", np.int64)
+        def column(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join([x.as_buffer() for x in table.column(name)]), kind)
+
+        keys, ids, places, sizes = (column(name, kind) for name, kind in (("keys", np.uint64), ("ids", np.int64), ("places", np.int64), ("sizes", np.int64)))
         done = [column("spans", np.int64).reshape(-1, 3)]
-        texts = b"".join([r["texts"] for r in rows])
-        del rows
+        texts = column("texts", np.uint8).tobytes()
         if len(keys):
             ends = np.cumsum(sizes)
             pieces = np.array([texts[b - n : b] for b, n in zip(ends.tolist(), sizes.tolist())], object)
@@ -171,27 +187,15 @@ def _repeats(surroundings: DataFrame, length: int) -> DataFrame:
             cuts = heads[1:][load[1:] != load[:-1]] if len(heads) > 1 else []
             for part in np.split(first, cuts):
                 if len(part):
-                    done.append(np.array(later_repeats(pieces[part].tolist(), ids[part], places[part], length), np.int64).reshape(-1, 3))
+                    done.append(later_repeats(pieces[part].tolist(), ids[part], places[part], length))
         ids, starts, sizes = np.concatenate(done).T
-        grouped = W.by_document(ids, np.zeros(len(ids), np.int32))
-        spans = ((starts << 32) + starts + sizes)[np.argsort(ids, kind="stable")]
-        offsets = grouped.column("places").combine_chunks().offsets
-        return pa.table({"doc_id": grouped.column("doc_id"), "spans": pa.ListArray.from_arrays(offsets, pa.array(spans))})
+        return W.packed_spans(ids, starts, starts + sizes, bits)
 
-    return surroundings.groupBy("shard").applyInArrow(decide, "doc_id bigint, spans array<bigint>")
-
-
-def merged_spans(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Spans as separate runs: starts and ends; spans that touch are one run."""
-    spans = np.unique(spans)
-    starts, ends = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
-    heads = np.flatnonzero(np.r_[True, starts[1:] > ends[:-1]])
-    return starts[heads], ends[np.r_[heads[1:], len(ends)] - 1]
+    return surroundings.groupBy("shard").applyInArrow(decide, W.SPANS)
 
 
 def repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Runs of bytes to remove: doc_id, starts, ends (end exclusive, it may lie beyond the
-    end of a text that goes as a whole)."""
+    """Runs of bytes to remove: doc_id, starts, ends (end exclusive)."""
     rows = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("bigint").alias("doc_id"), text_of(docs, text_col).alias("text"))
     # Whole copies of an earlier document are settled by their digest.
     digests = stage_table(rows.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").cast("bigint").alias("n")), "digests")
@@ -201,20 +205,15 @@ def repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     copies = stage_table(copies, "whole-copies")
     rest = without(rows, copies.select("doc_id"))
 
-    found = W.owned(_anchor_entries(rest, length, W.shard_bits(total // 40)), _repeated, np.uint32)
-    near = stage_table(W.runs(found, before=0, after=length - ANCHOR + 1).withColumnRenamed("doc_id", "_id"), "repeated-anchors")
+    bits = W.shard_bits(total // 40)
+    found = W.owned(_anchor_entries(rest, length, bits), _repeated, np.uint32, bits, before=0, after=length - ANCHOR + 1)
+    near = stage_table(W.runs(found).withColumnRenamed("doc_id", "_id"), "repeated-anchors")
     close = lookup_join(rest, near, rest["doc_id"] == near["_id"], "inner")
-    spans = _repeats(_surroundings(close, length, W.shard_bits(total // 8)), length)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = [merged_spans(s.values.to_numpy()) for s in batch.column(1)]
-            arrays = [pa.array([b[k].astype(np.int32) for b in both], pa.list_(pa.int32())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["doc_id", "starts", "ends"])
-
-    whole = copies.where(F.col("n") >= length).select("doc_id", F.array(F.col("n")).alias("spans"))
-    lists = spans.unionAll(whole).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    result = stage_table(lists.mapInArrow(merge, "doc_id bigint, starts array<int>, ends array<int>"), "repeated-bytes")
+    bits = W.shard_bits(total // 8)
+    parts = W.runs(_repeats(_surroundings(close, length, bits), length, bits))
+    size = F.col("n").cast("int")
+    whole = copies.where(F.col("n") >= length).select("doc_id", F.array(F.lit(0)).alias("starts"), F.array(size).alias("ends"))
+    result = stage_table(parts.unionAll(whole), "repeated-bytes")
     drop_staged(digests, copies, near)
     return result
 

@@ -12,12 +12,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Texts are hashed in slices of about this many bytes; a longer text is one slice.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 #: Windows that one owner compares.
-OWNED_WINDOWS = 4 << 20
+OWNED_WINDOWS = 3 << 19
 
 #: keys: hashes, ascending, or empty for windows that are settled; places: their
 #: positions in the slice; firsts and ids: first position and id of the slice's documents.
@@ -70,6 +69,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.Reco
         for k, n in enumerate(sizes):
             if size and size + n > SLICE_BYTES:
                 yield batch.slice(low, k - low)
+                pa.default_memory_pool().release_unused()  # or it stays with the worker
                 low, size = k, 0
             size += n
         if low < batch.num_rows:
@@ -87,7 +87,7 @@ def _planes(a: np.ndarray) -> bytes:
     return a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes()
 
 
-def _numbers(data: bytes, kind: type) -> np.ndarray:
+def _numbers(data: bytes | memoryview, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
@@ -110,27 +110,35 @@ def packed(keys: np.ndarray, places: np.ndarray, settled: np.ndarray, firsts: np
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["shard", "keys", "places", "firsts", "ids"])
 
 
-def by_document(ids: np.ndarray, places: np.ndarray) -> pa.Table:
-    """(doc_id, places) with one row per document."""
-    order = np.argsort(ids, kind="stable")
-    ids, places = ids[order], places[order]
-    heads = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.array([], np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.r_[heads, len(ids)].astype(np.int32)), pa.array(places.astype(np.int32)))
-    return pa.table({"doc_id": pa.array(ids[heads]), "places": lists})
+#: Stretches of documents, packed by a hash of the document's id.
+SPANS = "part int, ids binary, starts binary, ends binary"
 
 
-def owned(entries: DataFrame, wanted: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], key_type: type) -> DataFrame:
-    """(doc_id, places) of the windows that ``wanted(keys, ids, places)`` chooses among all
-    windows with the same leading hash bits, and of the settled ones."""
+def packed_spans(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, bits: int) -> pa.Table:
+    """Spans of documents in at most 2^bits rows; the same document, the same part."""
+    part = (mixed(ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)
+    order = np.lexsort((starts, ids, part))
+    cuts = np.flatnonzero(np.diff(part[order])) + 1
+    groups = [g for g in np.split(order, cuts) if len(g)]
+    blobs = [[_planes(column[g].astype(kind)) for g in groups] for column, kind in ((ids, np.int64), (starts, np.uint32), (ends, np.uint32))]
+    columns = [pa.array([int(part[g[0]]) for g in groups], pa.int32()), *(pa.array(b, pa.binary()) for b in blobs)]
+    return pa.Table.from_arrays(columns, names=["part", "ids", "starts", "ends"])
+
+
+def owned(entries: DataFrame, wanted: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], key_type: type, bits: int, before: int, after: int) -> DataFrame:
+    """Packed spans around the windows that ``wanted(keys, ids, places)`` chooses among all
+    windows with the same leading hash bits, and around the settled ones.  A window at p
+    gives the span from p - before to p + after."""
 
     def decide(table: pa.Table) -> pa.Table:
         keys, ids, places, done = [], [], [], []
-        for row in table.select(["keys", "places", "firsts", "ids"]).to_pylist():
-            at, firsts = _numbers(row["places"], np.uint32), _numbers(row["firsts"], np.uint32)
+        for row in zip(*(table.column(c) for c in ("keys", "places", "firsts", "ids"))):
+            key, place, first, id_ = (memoryview(x.as_buffer()) for x in row)
+            at, firsts = _numbers(place, np.uint32), _numbers(first, np.uint32)
             doc = np.searchsorted(firsts, at, side="right") - 1
-            found = _numbers(row["ids"], np.int64)[doc], at - firsts[doc]
-            if row["keys"]:
-                keys.append(_numbers(row["keys"], key_type))
+            found = _numbers(id_, np.int64)[doc], at - firsts[doc]
+            if len(key):
+                keys.append(_numbers(key, key_type))
                 ids.append(found[0])
                 places.append(found[1])
             else:
@@ -140,28 +148,31 @@ def owned(entries: DataFrame, wanted: Callable[[np.ndarray, np.ndarray, np.ndarr
             del keys, ids, places
             chosen = wanted(k, i, p)
             done.append((i[chosen], p[chosen]))
-        return by_document(np.concatenate([d[0] for d in done]), np.concatenate([d[1] for d in done]))
-
-    return entries.groupBy("shard").applyInArrow(decide, "doc_id bigint, places array<int>")
-
-
-def runs(found: DataFrame, before: int, after: int) -> DataFrame:
-    """Positions (doc_id, places) as runs: doc_id, starts, ends.  Every position p stands
-    for p - before up to, without, p + after."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts, ends = [], []
-            for places in batch.column(1):
-                p = np.unique(places.values.to_numpy())
-                gaps = np.flatnonzero(p[1:] - p[:-1] > before + after)
-                starts.append(np.maximum(p[np.r_[0, gaps + 1]] - before, 0))
-                ends.append(p[np.r_[gaps, len(p) - 1]] + after)
-            kind = pa.list_(pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(starts, kind), pa.array(ends, kind)], names=["doc_id", "starts", "ends"])
-
-    lists = found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
-    return lists.mapInArrow(merge, "doc_id bigint, starts array<int>, ends array<int>")
+        found, at = (np.concatenate([d[k] for d in done]) for k in (0, 1))
+        return packed_spans(found, np.maximum(at.astype(np.int64) - before, 0), at.astype(np.int64) + after, bits)
+
+    return entries.groupBy("shard").applyInArrow(decide, SPANS)
+
+
+def runs(spans: DataFrame) -> DataFrame:
+    """Packed spans as separate runs, one row per document: doc_id, starts, ends.  Spans
+    that overlap or touch are one run."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        blobs = [[memoryview(x.as_buffer()) for x in table.column(c)] for c in ("ids", "starts", "ends")]
+        ids, starts, ends = (np.concatenate([_numbers(b, kind) for b in column]) for column, kind in zip(blobs, (np.int64, np.uint32, np.uint32)))
+        order = np.lexsort((starts, ids))
+        ids, starts, ends = ids[order], starts[order].astype(np.int64), ends[order].astype(np.int64)
+        new = np.r_[True, ids[1:] != ids[:-1]]
+        lift = (np.cumsum(new) - 1) << 33  # keeps documents apart in the running maximum
+        reach = np.maximum.accumulate(ends + lift)
+        head = np.flatnonzero(np.r_[True, (starts + lift)[1:] > reach[:-1]])
+        tail = np.r_[head[1:], len(ids)] - 1
+        offsets = pa.array(np.searchsorted(head, np.r_[np.flatnonzero(new), len(ids)]).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (starts[head], (reach - lift)[tail])]
+        return pa.table({"doc_id": pa.array(ids[new]), "starts": lists[0], "ends": lists[1]})
+
+    return spans.groupBy("part").applyInArrow(merge, "doc_id bigint, starts array<int>, ends array<int>")
 
 
 def inside(batch: pa.RecordBatch, firsts: np.ndarray, sizes: np.ndarray, starts: int = 2, ends: int = 3) -> np.ndarray:
