@@ -18,7 +18,7 @@ from ordercraft.plans.clean import CLEANED_FACT_CTE, CleaningStages, audit_of_st
 from ordercraft.plans.incremental import RefreshState
 from ordercraft.sources.csv_text import header_columns, parse_csv_lines
 from ordercraft.sources.tables import read_order_csv_text, read_order_line_updates, read_order_lines_raw
-from ordercraft.sources.warehouse import Warehouse
+from ordercraft.sources.warehouse import CATALOG_LOCK, Warehouse
 from ordercraft.streaming.monthly_sales import run_monthly_sales_stream
 
 
@@ -203,9 +203,24 @@ def _digest(folder: str) -> str:
     return hashlib.sha1(_source_id(folder).encode("utf-8")).hexdigest()[:12]
 
 
-def sales_warehouse(spark: SparkSession) -> Warehouse:
-    """The star-schema warehouse under the session's warehouse folder."""
-    return Warehouse(spark, database="sales_warehouse")
+def sales_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The star-schema warehouse of one input folder."""
+    return Warehouse(spark, database=f"sales_warehouse_{_digest(folder)}")
+
+
+def saved_tables(spark: SparkSession, folder: str) -> Warehouse:
+    """Where single results of an input folder are saved, apart from its warehouse."""
+    return Warehouse(spark, database=f"sales_tables_{_digest(folder)}")
+
+
+def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The folder's warehouse, built first if it is missing or incomplete.  Jobs that
+    need it at the same time wait for one build."""
+    wh = sales_warehouse(spark, folder)
+    with CATALOG_LOCK:
+        if not jobs.warehouse_is_complete(wh, _source_id(folder)):
+            jobs.build_warehouse(raw_lines(spark, folder), wh, _source_id(folder))
+    return wh
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,49 +241,47 @@ def snake_case_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw lines, save the fact table and return it read back by name."""
-    return jobs.clean_and_save(raw_lines(spark, folder), sales_warehouse(spark)).fact
+    return jobs.clean_and_save(raw_lines(spark, folder), saved_tables(spark, folder)).fact
 
 
 def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Save the cleaned fact as table order_lines (replacing it) and read it back."""
-    return jobs.table_overwrite(cleaned_fact(spark, folder), sales_warehouse(spark), jobs.FACT_TABLE)
+    return jobs.table_overwrite(cleaned_fact(spark, folder), saved_tables(spark, folder), jobs.FACT_TABLE)
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Export the cleaned fact as CSV files and return the files read back."""
-    wh = sales_warehouse(spark)
+    wh = saved_tables(spark, folder)
     return jobs.csv_export(cleaned_fact(spark, folder), jobs.export_folder(wh, f"order_lines_csv_{_digest(folder)}"))
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star schema from the raw lines; (table_name, row_count)."""
-    return jobs.build_warehouse(raw_lines(spark, folder), sales_warehouse(spark), _source_id(folder))
+    with CATALOG_LOCK:
+        return jobs.build_warehouse(raw_lines(spark, folder), sales_warehouse(spark, folder), _source_id(folder))
 
 
 def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse when missing or incomplete, then list it."""
-    return jobs.warehouse_bootstrap(raw_lines(spark, folder), sales_warehouse(spark), _source_id(folder))
+    with CATALOG_LOCK:
+        return jobs.warehouse_bootstrap(raw_lines(spark, folder), sales_warehouse(spark, folder), _source_id(folder))
 
 
 def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Tables and views of the warehouse built from the folder's raw lines."""
-    wh = sales_warehouse(spark)
-    if not jobs.warehouse_is_complete(wh, _source_id(folder)):
-        jobs.build_warehouse(raw_lines(spark, folder), wh, _source_id(folder))
-    return jobs.warehouse_summary(wh)
+    return jobs.warehouse_summary(built_warehouse(spark, folder))
 
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
     """(Re)register the five summary views over the warehouse fact; (view_name, row_count)."""
-    wh = sales_warehouse(spark)
-    if not jobs.warehouse_is_complete(wh, _source_id(folder)):
-        jobs.build_warehouse(raw_lines(spark, folder), wh, _source_id(folder))
-    return jobs.register_views(wh)
+    wh = built_warehouse(spark, folder)
+    with CATALOG_LOCK:
+        return jobs.register_views(wh)
 
 
 def business_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the twelve business questions as tables; (question, row_count)."""
-    return jobs.business_report(raw_lines(spark, folder), Warehouse(spark, database="sales_reports"))
+    return jobs.business_report(raw_lines(spark, folder), Warehouse(spark, database=f"sales_reports_{_digest(folder)}"))
 
 
 # Example of a parameterised query: regional sales of one segment above a threshold.
@@ -291,9 +304,7 @@ GROUP BY region HAVING sum(sales) > 1000 ORDER BY total_sales DESC LIMIT 3"""
 
 def parameterized_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Run a parameterised SQL query (binds in WHERE, HAVING and LIMIT) over the warehouse."""
-    wh = sales_warehouse(spark)
-    if not jobs.warehouse_is_complete(wh, _source_id(folder)):
-        jobs.build_warehouse(raw_lines(spark, folder), wh, _source_id(folder))
+    wh = built_warehouse(spark, folder)
     params = {"segment": "Consumer", "from_year": 2016, "min_sales": 1000, "top": 3}
     return jobs.run_sql(spark, wh, REGION_SEGMENT_SQL, params)
 
@@ -321,7 +332,7 @@ def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Save the cleaned fact and report its rows, the nulls left in postal_code,
     order_date and ship_date, and the duplicate rows found and removed."""
-    return jobs.clean_and_save(raw_lines(spark, folder), sales_warehouse(spark)).report
+    return jobs.clean_and_save(raw_lines(spark, folder), saved_tables(spark, folder)).report
 
 
 def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:

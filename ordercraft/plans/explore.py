@@ -86,28 +86,23 @@ SELECT row_id, order_id, order_date, customer_name, product_name, CAST(round(sal
 FROM f WHERE ship_mode = 'Same Day' AND sales IS NOT NULL ORDER BY sales DESC, row_id LIMIT 8"""
 
 
-# Largest sample taken with a top-n merge; larger samples use banded positions.
-SAMPLE_TOP_N_LIMIT = 100_000
-
-
-def seeded_sample(f: DataFrame, n: int = 5, seed: int = 1, top_n_limit: int = SAMPLE_TOP_N_LIMIT) -> DataFrame:
+def seeded_sample(f: DataFrame, n: int = 5, seed: int = 1) -> DataFrame:
     """A repeatable uniform sample of exactly ``min(n, rows)`` lines without
-    replacement: lines are ordered by a seeded 64-bit hash of ``row_id`` and the
-    first ``n`` are kept.  The hash does not depend on partitioning or file layout.
+    replacement: the first ``n`` in the order of a seeded 64-bit hash of ``row_id``,
+    which does not depend on partitioning or file layout.
 
-    Up to ``top_n_limit`` lines, each partition keeps its own first ``n`` before a
-    final merge.  A larger sample would not fit that merge, so lines are numbered in
-    hash order with banded positions (bands of the hash's leading bits) and those
-    below ``n`` are kept - no task or driver holds the whole sample."""
+    Lines are counted per leading 16 bits of the hash.  All lines below the value in
+    which position ``n`` falls are taken by a plain filter; only the lines with that
+    value, one in 65,536, are put in order."""
     key = F.xxhash64(F.lit(int(seed)), F.col("row_id"))
-    if n <= top_n_limit:
-        return f.orderBy(key, F.col("row_id")).limit(n)
-    keyed = f.withColumn("_sample_key", key)
-    band = F.floor(F.col("_sample_key") / F.lit(float(1 << 44))).cast("bigint")
-    numbered = prefix_positions(
-        keyed, [], [F.col("_sample_key").asc(), F.col("row_id").asc()], band, out_col="_sample_pos"
-    )
-    return numbered.where(F.col("_sample_pos") < F.lit(n)).drop("_sample_key", "_sample_pos")
+    band = F.shiftright(key, 48)
+    taken = 0
+    for value, count in sorted(tuple(r) for r in f.groupBy(band).count().collect()):
+        if taken + count >= n:
+            last = f.where(band == value).orderBy(key, "row_id").limit(n - taken)
+            return f.where(band < value).unionAll(last)
+        taken += count
+    return f
 
 
 # ---------------------------------------------------------------- dimensions and joins

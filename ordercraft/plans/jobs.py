@@ -19,9 +19,8 @@ from ordercraft.plans.clean import CLEANED_FACT_CTE, cleaning_stages
 from ordercraft.plans.explore import dim_customers, dim_products, unique_key_check
 from ordercraft.plans.views import VIEW_SQL
 from ordercraft.schema import FACT_SCHEMA
-from ordercraft.session import checkpoint_root
 from ordercraft.sources.csv_files import read_csv, write_csv
-from ordercraft.sources.warehouse import Warehouse
+from ordercraft.sources.warehouse import CATALOG_LOCK, Warehouse
 
 FACT_TABLE = "order_lines"
 CUSTOMERS_TABLE = "customers"
@@ -157,11 +156,9 @@ def business_report(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     fact, write each result as a table named after the question (replacing earlier
     results) and return (question, row_count) counted from the written tables.
 
-    The fact is materialised once with a reliable checkpoint in the session's shared
-    checkpoint folder, so the twelve questions read it instead of cleaning twelve
-    times."""
-    checkpoint_root(raw.sparkSession)
-    fact = cleaning_stages(raw).fact.checkpoint(eager=True)
+    Cleaning stages the typed lines as Parquet, so each question scans only its own
+    columns instead of cleaning again."""
+    fact = cleaning_stages(raw).fact
     for question, fn in BUSINESS_QUESTIONS.items():
         warehouse.save_table(fn(fact), question)
     counts = warehouse.row_counts(list(BUSINESS_QUESTIONS))
@@ -171,8 +168,13 @@ def business_report(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 def run_sql(spark: SparkSession, warehouse: Warehouse, sql: str, params: dict | None = None) -> DataFrame:
     """Run caller SQL over the warehouse database with named bind values
     (``:name`` markers, usable in WHERE, HAVING and LIMIT)."""
-    spark.catalog.setCurrentDatabase(warehouse.database)
-    return spark.sql(sql, args=params or {})
+    with CATALOG_LOCK:  # table names are resolved here; the caller's database stays
+        before = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(warehouse.database)
+        try:
+            return spark.sql(sql, args=params or {})
+        finally:
+            spark.catalog.setCurrentDatabase(before)
 
 
 def export_folder(warehouse: Warehouse, name: str) -> str:

@@ -258,3 +258,27 @@ def test_table_overwrite_replaces_rows_and_partitioning_keeps_them(spark, small_
     assert _rows(jobs.table_overwrite(smaller, wh, "lines")) == _rows(smaller)
     partitioned = jobs.table_overwrite(fact, wh, "lines", partition_by=("order_year",))
     assert partitioned.columns == fact.columns and _rows(partitioned) == _rows(fact)
+
+
+def test_jobs_over_two_inputs_run_at_once(spark, small_folder, odd_folder):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from ordercraft import entrypoints as E
+
+    rows = {f: clean_order_lines(read_order_lines_raw(spark, f)).count() for f in (small_folder, odd_folder)}
+    tasks = [(fn, f) for f in rows for fn in (E.table_overwrite, E.register_views, E.warehouse_bootstrap, E.parameterized_sql)]
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        found = list(pool.map(lambda task: task[0](spark, task[1]).collect(), tasks))
+    for (fn, folder), got in zip(tasks, found):
+        if fn is E.table_overwrite:
+            assert len(got) == rows[folder]
+        elif fn is E.warehouse_bootstrap:
+            assert {r.name: r.row_count for r in got}["order_lines"] == rows[folder]
+        else:
+            assert got
+
+
+def test_a_result_outlives_its_table(spark, scratch):
+    wh = Warehouse(spark, root=os.path.join(scratch, "wh"), database=f"wh_{uuid.uuid4().hex[:8]}")
+    first = wh.save_table(spark.range(5), "numbers")
+    assert wh.save_table(spark.range(9), "numbers").count() == 9 and first.count() == 5

@@ -315,9 +315,8 @@ def test_title_case_matches_a_character_rule_on_random_text(spark):
         assert got[i] == _title_reference(text), repr(text)
 
 
-def test_large_samples_take_the_same_lines_as_the_top_n_merge(spark):
+def test_samples_of_any_size_are_the_first_lines_in_hash_order(spark):
     f = _fact(spark, [{"sales": Decimal(i)} for i in range(3000)]).repartition(5)
-    small = sorted(r.row_id for r in explore.seeded_sample(f, 700, seed=3).collect())
-    banded = sorted(r.row_id for r in explore.seeded_sample(f, 700, seed=3, top_n_limit=10).collect())
-    assert small == banded and len(banded) == 700
-    assert explore.seeded_sample(f, 5000, seed=3, top_n_limit=10).count() == 3000
+    order = [r.row_id for r in f.orderBy(F.xxhash64(F.lit(3), "row_id"), "row_id").collect()]
+    for n in (1, 700, 2999, 5000):
+        assert {r.row_id for r in explore.seeded_sample(f, n, seed=3).collect()} == set(order[:n])
