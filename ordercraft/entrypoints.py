@@ -16,7 +16,7 @@ from ordercraft.plans import incremental as refresh
 from ordercraft.operators.cleaning import iqr_fences
 from ordercraft.plans.clean import CLEANED_FACT_CTE, CleaningStages, audit_of_stages, cleaning_stages, imputation_review
 from ordercraft.plans.incremental import RefreshState
-from ordercraft.sources.csv_text import header_columns, parse_csv_lines
+from ordercraft.sources.csv_text import header_columns, header_name_clashes, parse_csv_lines
 from ordercraft.sources.tables import read_order_csv_text, read_order_line_updates, read_order_lines_raw
 from ordercraft.sources.warehouse import CATALOG_LOCK, Warehouse
 from ordercraft.streaming.monthly_sales import run_monthly_sales_stream
@@ -234,9 +234,18 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return parse_csv_lines(read_order_csv_text(spark, folder)).quarantine
 
 
+def csv_scan_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines read, headers, empty lines, rows parsed and lines quarantined."""
+    return parse_csv_lines(read_order_csv_text(spark, folder)).stats
+
+
 def snake_case_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Header names of the export files and their snake_case column names."""
-    return header_columns(read_order_csv_text(spark, folder))
+    names = header_columns(read_order_csv_text(spark, folder))
+    clashes = header_name_clashes(names).limit(5).collect()
+    if clashes:
+        raise ValueError(f"headers map to one column name: {[tuple(r) for r in clashes]}")
+    return names
 
 
 def clean_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -282,3 +282,18 @@ def test_a_result_outlives_its_table(spark, scratch):
     wh = Warehouse(spark, root=os.path.join(scratch, "wh"), database=f"wh_{uuid.uuid4().hex[:8]}")
     first = wh.save_table(spark.range(5), "numbers")
     assert wh.save_table(spark.range(9), "numbers").count() == 9 and first.count() == 5
+
+
+def test_csv_fields_with_odd_quotes(spark):
+    # Made-up lines, with the fields each one must give.
+    long = "x" * 100_000
+    cases = {
+        ",b,c": (None, "b", "c"), '"a"b,,c': ('"a"b', None, "c"), '"a\u0085b",c,d': ("a\u0085b", "c", "d"),
+        'a,"b ""x"", y",c': ("a", 'b "x", y', "c"), 'a,"b,c,d': None, f'a,"{long}",c': ("a", long, "c"),
+    }
+    lines = [("f", 1, "A,B,C")] + [("f", k, line) for k, line in enumerate(cases, start=2)]
+    parsed = parse_csv_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"), ("A", "B", "C"))
+    got = {r.line_no: (r.a, r.b, r.c) for r in parsed.rows.collect()}
+    unclosed = {r.line_no for r in parsed.quarantine.collect()}
+    for k, want in enumerate(cases.values(), start=2):
+        assert got.get(k) == want if want else k in unclosed
