@@ -30,55 +30,68 @@ CACHED_WORDS = 250_000
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering each word's ids.
+class WordEncoder(dict):
+    """Encodes texts with a byte-level BPE tokenizer: a dictionary from parts of text to
+    their ids, worked out when a part is first asked for.
 
-    The tokenizer never joins characters across a single space between two visible
-    ones, so a text can be encoded in parts that begin at such spaces, and most parts
-    have been met before.  A new part is cut further, as the tokenizer itself cuts it
-    before merging.  ``encode`` gives the ids as little-endian 32-bit numbers."""
+    The tokenizer never joins characters across a single space or line break between two
+    visible ones, so a text can be encoded in parts cut there, and most parts have been
+    met before.  A new part is cut further, as the tokenizer itself cuts it before
+    merging.  ``encode`` gives the ids as little-endian 32-bit numbers."""
 
     #: How byte-level BPE cuts text: contractions, words, numbers, signs, white space.
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-    #: White space next to a space, where parts would not stand by themselves.
-    WIDE = re.compile(r"\A\s|\s | \s|\s\Z")
+    #: White space next to white space, where parts would not stand by themselves.
+    WIDE = re.compile(r"\A\s|\s\s|\s\Z")
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.model = Tokenizer.from_file(tokenizer_file).model
         # Byte-level BPE writes bytes as characters: visible Latin-1 ones as themselves,
         # the others in order from code 256.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = [b for b in range(256) if b not in visible]
         self.chars = {b: 256 + n for n, b in enumerate(others)}
-        self.known: dict[str, bytes] = {}
+        self.space = chr(self.chars[32])
         self.before: dict[str, bytes] = {}
 
+    def _merged(self, written: str) -> bytes:
+        tokens = self.model.tokenize(written)
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
     def _word(self, word: str) -> bytes:
-        ids = self.known.get(word) or self.before.get(word)
+        ids = self.get(word) or self.before.get(word)
+        if ids is None:
+            ids = self._merged(word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.chars))
+        self[word] = ids
+        return ids
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.before.get(part)
         if ids is None:
-            tokens = self.model.tokenize(word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.chars))
-            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-        self.known[word] = ids
+            if part.isascii() and part[1:].isalpha() and part[0] == " ":
+                ids = self._merged(self.space + part[1:])
+            elif part[-1:] in (".", ",") and part[-2:-1].isalpha():
+                ids = self[part[:-1]] + self._word(part[-1])
+            else:
+                ids = b"".join(map(self._word, self.WORDS.findall(part)))
+        self[part] = ids
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.before = {}, self.known
-        known, before, whole = self.known, self.before, []
+        if len(self) > CACHED_WORDS:
+            self.before = dict(self)
+            self.clear()
+        whole = []
         for text in texts:
-            parts = [text] if self.WIDE.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-            for part in set(parts).difference(known):
-                ids = before.get(part)
-                if ids is None:
-                    stem = known.get(part[:-1]) if part[-1:] in (".", ",") and part[-2:-1].isalpha() else None
-                    ids = stem + self._word(part[-1]) if stem else b"".join(map(self._word, self.WORDS.findall(part)))
-                known[part] = ids
-            whole.append(b"".join([known[part] for part in parts]))
-            if len(parts) == 1:
-                known.pop(text, None)  # a whole text is rarely met again
+            if "\0" in text or self.WIDE.search(text):
+                whole.append(b"".join(map(self._word, self.WORDS.findall(text))))
+            else:
+                parts = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+                whole.append(b"".join(map(self.__getitem__, parts)))
         return whole
 
 
