@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.llm.tables import SPACES, text_of, without
+from ordercraft.llm.tables import SPACES, lookup_join, text_of, without
 from ordercraft.session import stage_table
 
 #: Very common words of each language; documents in other languages are compared by
@@ -143,7 +143,9 @@ def quality_rules(docs: DataFrame, least_words: int = LEAST_WORDS, most_class_di
         .agg(medians("class_shares", len(CLASSES) + 1).alias("usual_classes"), medians("word_shares", size + 1).alias("usual_words"))
         .withColumnRenamed("lang", "_lang")
     )
-    found = rows.join(usual, rows["lang"] == usual["_lang"], "left")
+    # One row per language: joined without moving the documents, half of which can share one.
+    usual = stage_table(usual, "usual-histograms")
+    found = lookup_join(rows, usual, rows["lang"] == usual["_lang"])
     class_distance = js_distance(F.col("class_shares"), _normal(F.col("usual_classes")))
     word_distance = js_distance(F.col("word_shares"), _normal(F.col("usual_words")))
     found = found.withColumn("class_distance", class_distance).withColumn("word_distance", word_distance)

@@ -25,8 +25,9 @@ def word_count(text: Column) -> Column:
 
 def data_bytes(table: DataFrame) -> int:
     """Bytes of column data in a table: eight per row and column, plus the contents
-    of its text and binary columns."""
+    of its text and binary columns and eight per array element."""
     long = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c, kind in table.dtypes if kind in ("string", "binary")]
+    long += [8 * F.greatest(F.size(F.col(f"`{c}`")), F.lit(0)) for c, kind in table.dtypes if kind.startswith("array")]
     width = F.lit(8 * len(table.columns)).cast("bigint")
     for c in long:
         width = width + c
