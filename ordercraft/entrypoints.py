@@ -11,11 +11,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercraft.plans import business, explore, jobs, quality, views
+from ordercraft.plans import business, explore, insight, jobs, quality, views
 from ordercraft.plans import incremental as refresh
 from ordercraft.operators.cleaning import iqr_fences
 from ordercraft.plans.clean import CLEANED_FACT_CTE, CleaningStages, audit_of_stages, cleaning_stages, imputation_review
 from ordercraft.plans.incremental import RefreshState
+from ordercraft.sources.csv_text import export_load_audit as audit_exports
 from ordercraft.sources.csv_text import header_columns, header_name_clashes, parse_csv_lines
 from ordercraft.sources.tables import read_order_csv_text, read_order_line_updates, read_order_lines_raw
 from ordercraft.sources.warehouse import CATALOG_LOCK, Warehouse
@@ -123,6 +124,25 @@ customer_segment_rank = _on_fact(explore.customer_segment_rank)
 top_customer_sequence = _on_fact(explore.top_customer_sequence)
 
 
+customer_retention = _on_fact(insight.customer_retention)
+products_bought_together = _on_fact(insight.products_bought_together)
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the dashboard figures as a table, replacing the old one, and read it back."""
+    return saved_tables(spark, folder).save_table(insight.dashboard_cube(cleaned_fact(spark, folder)), "dashboard_cube")
+
+
+def late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Update lines delivered over 90 days after their order date, per delivery month."""
+    return insight.late_lines(read_order_line_updates(spark, folder), raw_lines(spark, folder))
+
+
+def export_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file, what became of its lines, and the total sales read."""
+    return audit_exports(read_order_csv_text(spark, folder))
+
+
 def customer_name_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Customer names that occur on more than one row of the customer dimension."""
     return explore.unique_key_check(explore.dim_customers(cleaned_fact(spark, folder)), "customer_name")
@@ -186,11 +206,14 @@ correlation_matrix = _on_fact(quality.correlation_matrix)
 
 
 # Sources, sinks and warehouse jobs
-def _source_id(folder: str) -> str:
+INPUT_TABLES = ("order_lines_raw", "order_line_updates", "order_csv_text")
+
+
+def _source_id(folder: str, tables: tuple[str, ...] = INPUT_TABLES) -> str:
     """The input folder plus, where it is a local path, the size and modification
     time of its input tables, so saved state built from other data is not reused."""
     parts = [os.path.abspath(folder)]
-    for table in ("order_lines_raw", "order_line_updates", "order_csv_text"):
+    for table in tables:
         try:
             st = os.stat(os.path.join(folder, f"{table}.parquet"))
             parts.append(f"{table}:{st.st_size}:{st.st_mtime_ns}")
@@ -199,8 +222,8 @@ def _source_id(folder: str) -> str:
     return "|".join(parts)
 
 
-def _digest(folder: str) -> str:
-    return hashlib.sha1(_source_id(folder).encode("utf-8")).hexdigest()[:12]
+def _digest(folder: str, tables: tuple[str, ...] = INPUT_TABLES) -> str:
+    return hashlib.sha1(_source_id(folder, tables).encode("utf-8")).hexdigest()[:12]
 
 
 def sales_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -319,11 +342,13 @@ def parameterized_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every pending update batch and return the refreshed cleaned fact."""
+    """Apply every pending update batch and return the refreshed cleaned fact.  The state
+    belongs to the base lines, so a later delivery adds to the batches applied before."""
     wh = Warehouse(spark, database="sales_refresh")
-    state = RefreshState(spark, f"{wh.root}/state_{_digest(folder)}")
+    target = _digest(folder, ("order_lines_raw",))
+    state = RefreshState(spark, f"{wh.root}/state_{target}")
     fact = refresh.incremental_refresh(raw_lines(spark, folder), read_order_line_updates(spark, folder), state)
-    return wh.save_table(fact, f"order_lines_{_digest(folder)}")
+    return wh.save_table(fact, f"order_lines_{target}")
 
 
 def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,7 +358,7 @@ def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         raw_lines(spark, folder),
         os.path.join(folder, "order_line_updates*.parquet"),
-        f"{wh.root}/monthly_sales_{_digest(folder)}",
+        f"{wh.root}/monthly_totals_{_digest(folder)}",
         updates_base_path=folder,
     )
 

@@ -6,7 +6,7 @@ three small state tables by ``foreachBatch``:
 * ``latest`` - the latest version of every updated ``row_id`` seen so far, with the
   month and parsed sales it contributes, partitioned by blocks of row ids; an epoch
   rewrites only the blocks it touches;
-* ``monthly`` - line count and unrounded sales per month over the current lines;
+* ``monthly`` - line count, parsed sales and their unrounded sum per month over the current lines;
 * ``commits`` - the epochs already folded in, with the blocks each rewrote; a
   block's current state is the one written by its last committed epoch.
 
@@ -35,7 +35,7 @@ from ordercraft.plans.incremental import CURRENT_LINES_CTE, version_key
 from ordercraft.schema import UPDATES_SCHEMA
 from ordercraft.session import checkpoint_root
 
-MONTHLY_SCHEMA = "year_month string, line_count bigint, sales decimal(38,4)"
+MONTHLY_SCHEMA = "year_month string, line_count bigint, sales_count bigint, sales decimal(38,4)"
 BASE_SCHEMA = "row_id bigint, year_month string, sales decimal(18,4), block bigint"
 # Row ids per partition of the staged base contributions.
 ROW_ID_BLOCK = 1 << 20
@@ -54,7 +54,7 @@ def contributions(lines: DataFrame) -> DataFrame:
 
 def monthly_totals(contrib: DataFrame) -> DataFrame:
     return contrib.where(F.col("year_month").isNotNull()).groupBy("year_month").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("sales").cast("decimal(38,4)").alias("sales")
+        F.count(F.lit(1)).alias("line_count"), F.count("sales").alias("sales_count"), F.sum("sales").cast("decimal(38,4)").alias("sales")
     )
 
 
@@ -156,20 +156,19 @@ def fold_batch(state: MonthlySalesState, batch: DataFrame, epoch: int) -> None:
     )
     changed = cmp.where(newer | F.col("o.row_id").isNull())
     minus = changed.where(F.col("o.year_month").isNotNull()).select(
-        F.col("o.year_month").alias("year_month"), F.lit(-1).alias("dn"), (-F.col("o.sales")).alias("ds")
+        F.col("o.year_month").alias("year_month"), F.lit(-1).alias("dn"), (-F.col("o.sales").isNotNull().cast("int")).alias("dp"), (-F.col("o.sales")).alias("ds")
     )
     plus = changed.where(F.col("n.year_month").isNotNull()).select(
-        F.col("n.year_month").alias("year_month"), F.lit(1).alias("dn"), F.col("n.sales").alias("ds")
+        F.col("n.year_month").alias("year_month"), F.lit(1).alias("dn"), F.col("n.sales").isNotNull().cast("int").alias("dp"), F.col("n.sales").alias("ds")
     )
     deltas = minus.unionByName(plus).groupBy("year_month").agg(
-        F.sum("dn").alias("dn"), F.sum("ds").alias("ds"), F.count("ds").alias("ds_n")
+        F.sum("dn").alias("dn"), F.sum("dp").alias("dp"), F.sum("ds").alias("ds")
     )
     monthly = prev_monthly.join(deltas, "year_month", "full_outer").select(
         "year_month",
         (F.coalesce(F.col("line_count"), F.lit(0)) + F.coalesce(F.col("dn"), F.lit(0))).cast("bigint").alias("line_count"),
-        F.when(F.col("sales").isNull() & (F.coalesce(F.col("ds_n"), F.lit(0)) == 0), F.lit(None))
-        .otherwise(F.coalesce(F.col("sales"), F.lit(0)) + F.coalesce(F.col("ds"), F.lit(0)))
-        .cast("decimal(38,4)").alias("sales"),
+        (F.coalesce(F.col("sales_count"), F.lit(0)) + F.coalesce(F.col("dp"), F.lit(0))).cast("bigint").alias("sales_count"),
+        (F.coalesce(F.col("sales"), F.lit(0)) + F.coalesce(F.col("ds"), F.lit(0))).cast("decimal(38,4)").alias("sales"),
     ).where(F.col("line_count") > 0)
     new_rows = changed.select("row_id", F.col("n.delivered_at").alias("delivered_at"), F.col("n.batch_id").alias("batch_id"),
                               F.col("n.year_month").alias("year_month"), F.col("n.sales").alias("sales"))
@@ -210,7 +209,7 @@ def run_monthly_sales_stream(
     query.awaitTermination()
     last = state.last_epoch()
     monthly = state.read("monthly", MONTHLY_SCHEMA, last)
-    return monthly.select("year_month", "line_count", money("sales").alias("total_sales")).orderBy("year_month")
+    return monthly.select("year_month", "line_count", money(F.when(F.col("sales_count") > 0, F.col("sales"))).alias("total_sales")).orderBy("year_month")
 
 
 # Reference SQL (DuckDB) of the final monthly result over the tables.
