@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ordercraft.plans import business as _business
 from ordercraft.plans.business import BUSINESS_QUESTIONS
-from ordercraft.plans.clean import CLEANED_FACT_CTE, cleaning_stages
+from ordercraft.plans.clean import CLEANED_FACT_CTE, clean_order_lines, cleaning_stages
 from ordercraft.plans.explore import dim_customers, dim_products, unique_key_check
 from ordercraft.plans.views import VIEW_SQL
 from ordercraft.schema import FACT_SCHEMA
 from ordercraft.sources.csv_files import read_csv, write_csv
+from ordercraft.sources.csv_text import read_csv_exports
 from ordercraft.sources.warehouse import CATALOG_LOCK, Warehouse
 
 FACT_TABLE = "order_lines"
@@ -66,6 +67,15 @@ def table_overwrite(fact: DataFrame, warehouse: Warehouse, name: str = FACT_TABL
     return saved.select(*fact.columns)
 
 
+def load_export_files(spark: SparkSession, path: str, warehouse: Warehouse, name: str = FACT_TABLE) -> DataFrame:
+    """Clean the CSV export files under ``path`` and save them as table ``name``, replacing
+    any earlier one.  Malformed lines go to the table ``<name>_quarantine`` with their file
+    and text."""
+    parsed = read_csv_exports(spark, path)
+    warehouse.save_table(parsed.quarantine, f"{name}_quarantine")
+    return table_overwrite(clean_order_lines(parsed.rows), warehouse, name)
+
+
 def csv_export(fact: DataFrame, path: str) -> DataFrame:
     """Write ``fact`` as CSV files (header per file, replacing the folder) and return
     the folder read back with the fact's declared schema.  Raises if the read-back
