@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercraft.plans import business, explore, insight, jobs, quality, views
+from ordercraft.plans import business, explore, forecast, insight, jobs, nightly, quality, views
 from ordercraft.plans import incremental as refresh
 from ordercraft.operators.cleaning import iqr_fences
 from ordercraft.plans.clean import CLEANED_FACT_CTE, CleaningStages, audit_of_stages, cleaning_stages, imputation_review
@@ -126,6 +126,7 @@ top_customer_sequence = _on_fact(explore.top_customer_sequence)
 
 customer_retention = _on_fact(insight.customer_retention)
 products_bought_together = _on_fact(insight.products_bought_together)
+sales_forecast = _on_fact(forecast.sales_forecast)
 
 
 def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,6 +352,16 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return wh.save_table(fact, f"order_lines_{target}")
 
 
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the nightly warehouse up to date with corrections and new export files."""
+    target = _digest(folder, ("order_lines_raw",))
+    wh = Warehouse(spark, database=f"sales_nightly_{target}")
+    with CATALOG_LOCK:
+        return nightly.nightly_refresh(
+            raw_lines(spark, folder), read_order_line_updates(spark, folder), read_order_csv_text(spark, folder), wh, _source_id(folder)
+        )
+
+
 def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the update batches into monthly sales of the current lines."""
     wh = Warehouse(spark, database="sales_streams")
