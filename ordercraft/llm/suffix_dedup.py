@@ -44,7 +44,8 @@ def anchors(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarra
     chosen = (best[starts] & _LOW).astype(np.int64)
     new = np.r_[True, (chosen[1:] != chosen[:-1]) | (starts[1:] != starts[:-1] + 1)] if len(starts) else np.array([], bool)
     heads = np.flatnonzero(new)
-    return hashes[chosen[heads]], starts[heads], starts[np.r_[heads[1:], len(starts)] - 1]
+    # Chosen hashes are small ones; mixed again, they spread evenly over their owners.
+    return W.mixed(hashes[chosen[heads]]), starts[heads], starts[np.r_[heads[1:], len(starts)] - 1]
 
 
 def _slice_data(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
