@@ -224,3 +224,18 @@ def test_model_prefers_held_out_text(spark):
     assert len(wrong) <= 3
     total = 2.0 ** -ngram_quality.train(docs.limit(20)).astype(np.float64)
     assert np.allclose(total.reshape(-1, 64).sum(axis=1)[:1000], 1, atol=0.02)
+
+
+def test_few_trusted_documents_set_no_narrow_thresholds(spark):
+    # Made-up text: one vocabulary under three language names, junk in capitals.
+    rng = np.random.default_rng(3)
+    words = "the of and river stone walks under light green over house".split()
+    say = lambda n: " ".join(rng.choice(words, n)) + "."
+    clean = [("en", say(80), 1) for _ in range(200)] + [("de", say(80), int(k == 0)) for k in range(12)] + [("fr", say(80), 1) for _ in range(3)]
+    junk = [("fr", (say(60).upper() + "!!")[:220], 0) for _ in range(5)]  # a length without trusted French text
+    rows = [(k, text, lang) for k, (lang, text, _) in enumerate(clean + junk)]
+    labels = spark.createDataFrame([(k, trusted, 0) for k, (_, _, trusted) in enumerate(clean + junk)], "doc_id bigint, quality int, toxic int")
+    got = ngram_quality.ngram_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), labels).collect()
+    kept = {r.doc_id for r in got if r.kept}
+    assert {k for k, (lang, _, _) in enumerate(clean) if lang == "de"} <= kept
+    assert not kept & set(range(len(clean), len(rows)))
