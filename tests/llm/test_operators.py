@@ -239,3 +239,15 @@ def test_few_trusted_documents_set_no_narrow_thresholds(spark):
     kept = {r.doc_id for r in got if r.kept}
     assert {k for k, (lang, _, _) in enumerate(clean) if lang == "de"} <= kept
     assert not kept & set(range(len(clean), len(rows)))
+
+
+def test_short_texts_are_judged_too(spark):
+    # Made-up text: short and long sentences of a small vocabulary, short junk in capitals.
+    rng = np.random.default_rng(4)
+    words = "the of and river stone walks under light green over house".split()
+    clean = [" ".join(rng.choice(words, 6 if k % 2 else 80)) + "." for k in range(400)]
+    texts = clean + ["%%QXZ ##JKW 00$$VV 77XXQ!!", "ZZKQ||WWXJ||QQVV||KKJX||ZZ", "", None]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(350)], "doc_id bigint, quality int, toxic int")
+    gone = {r.doc_id for r in ngram_quality.ngram_quality(docs, labels).where("not kept").collect()}
+    assert {400, 401} <= gone and not gone & {402, 403} and len(gone) <= 4
