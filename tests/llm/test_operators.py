@@ -211,6 +211,30 @@ def test_licenses(spark, nothing):
     assert license_scan.find_licenses(nothing).count() == 0
 
 
+def test_wrapped_licence_notices(spark):
+    # Made-up files that begin with the standard headers, wrapped as usual.
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# You should have received a copy of the GNU General Public License
+# along with this program."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    talk = "The driving licence of my aunt\nis by now as old as the work\nunder her name."
+    rows = [(k, f"{text}\n\nimport this") for k, text in enumerate((gpl, gpl.replace("version 3", "version 2"), mpl, mit, talk))]
+    got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(0, "GPL-3.0"), (1, "GPL-2.0"), (2, "MPL-2.0"), (3, "MIT")]
+
+
 def test_model_prefers_held_out_text(spark):
     # Made-up text: sentences of a small vocabulary against the same letters in capitals.
     rng = np.random.default_rng(2)
