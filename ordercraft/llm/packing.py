@@ -37,7 +37,8 @@ class WordEncoder(dict):
     The tokenizer never joins characters across a single space or line break between two
     visible ones, so a text can be encoded in parts cut there, and most parts have been
     met before.  A new part is cut further, as the tokenizer itself cuts it before
-    merging.  ``encode`` gives the ids as little-endian 32-bit numbers."""
+    merging.  Texts that contain an added token, such as ``<|endoftext|>``, go through the
+    tokenizer as a whole.  ``encode`` gives the ids as little-endian 32-bit numbers."""
 
     #: How byte-level BPE cuts text: contractions, words, numbers, signs, white space.
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -49,7 +50,9 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.model = Tokenizer.from_file(tokenizer_file).model
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Byte-level BPE writes bytes as characters: visible Latin-1 ones as themselves,
         # the others in order from code 256.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -59,8 +62,11 @@ class WordEncoder(dict):
         self.before: dict[str, bytes] = {}
 
     def _merged(self, written: str) -> bytes:
-        tokens = self.model.tokenize(written)
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return self._packed([t.id for t in self.model.tokenize(written)])
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
         ids = self.get(word) or self.before.get(word)
@@ -87,7 +93,9 @@ class WordEncoder(dict):
             self.clear()
         whole = []
         for text in texts:
-            if "\0" in text or self.WIDE.search(text):
+            if any(token in text for token in self.added):
+                whole.append(self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids))
+            elif "\0" in text or self.WIDE.search(text):
                 whole.append(b"".join(map(self._word, self.WORDS.findall(text))))
             else:
                 parts = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")

@@ -184,6 +184,18 @@ def test_packed_sequences_hold_every_token_once(docs, texts, nothing):
     assert packing.pack_documents(nothing, TOKENIZER).count() == 0
 
 
+@needs_tokenizer
+def test_added_tokens_keep_their_own_id(spark):
+    from tokenizers import Tokenizer
+
+    # Made-up texts around the vocabulary's end-of-text token.
+    texts = ["One text.<|endoftext|>Another  text.", "<|endoftext|>", "a <|endoftext|> b\n<|endoftext|>", "no <|endoftext here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    want = {k: tokenizer.encode(t, add_special_tokens=False).ids + [1] for k, t in enumerate(texts)}
+    assert {r.doc_id: r.ids for r in packing.tokenized_pieces(docs, TOKENIZER, with_ids=True).collect()} == want
+
+
 @needs_tokenizer
 def test_conversations_survive_formatting(spark):
     # Made-up turns: control strings of chat templates, gaps, nulls and a long conversation.
