@@ -16,6 +16,7 @@ from ordercraft.plans import incremental as refresh
 from ordercraft.operators.cleaning import iqr_fences
 from ordercraft.plans.clean import CLEANED_FACT_CTE, CleaningStages, audit_of_stages, cleaning_stages, imputation_review
 from ordercraft.plans.incremental import RefreshState
+from ordercraft.session import unique_name
 from ordercraft.sources.csv_text import export_load_audit as audit_exports
 from ordercraft.sources.csv_text import header_columns, header_name_clashes, parse_csv_lines
 from ordercraft.sources.tables import read_order_csv_text, read_order_line_updates, read_order_lines_raw
@@ -352,13 +353,27 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return wh.save_table(fact, f"order_lines_{target}")
 
 
+def _delivered(spark: SparkSession, folder: str) -> str:
+    """Digest of the path, size and modification time of every input file, as the
+    file system that Spark reads them from lists them.  If that system keeps no times, the
+    digest is another one each time, as a change could go unseen."""
+    found = []
+    for table in INPUT_TABLES:
+        place = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+        files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listFiles(place, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime() or unique_name("undated")))
+    return hashlib.sha1(repr(sorted(found, key=str)).encode("utf-8")).hexdigest()
+
+
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the nightly warehouse up to date with corrections and new export files."""
     target = _digest(folder, ("order_lines_raw",))
     wh = Warehouse(spark, database=f"sales_nightly_{target}")
     with CATALOG_LOCK:
         return nightly.nightly_refresh(
-            raw_lines(spark, folder), read_order_line_updates(spark, folder), read_order_csv_text(spark, folder), wh, _source_id(folder)
+            raw_lines(spark, folder), read_order_line_updates(spark, folder), read_order_csv_text(spark, folder), wh, _delivered(spark, folder)
         )
 
 
