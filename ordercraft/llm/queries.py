@@ -8,7 +8,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm import divergence_rules, exact_dedup, license_scan, mixing, ngram_quality, packing, passage_dedup, simhash_dedup, suffix_dedup
+from ordercraft.llm import divergence_rules, exact_dedup, license_scan, mixing, ngram_quality, packing, passage_dedup, simhash_dedup, suffix_dedup, url_filter
+
+#: Hosts and paths that are allowed or blocked whatever else their URLs say.
+URL_RULES = (
+    ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"),
+)
+#: Parts of host names that stand for gambling, adult sites, sham pharmacies, spam and trackers.
+UNWANTED_HOSTS = (
+    "adult", "ads", "adserver", "bet", "bets", "betting", "casino", "escort", "gambling", "payday", "pharmacy", "pills",
+    "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx",
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +76,8 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without 13-word passages of earlier documents."""
     found = passage_dedup.remove_repeated_passages(_table(spark, folder, "documents"), length=13)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with the verdict on its URL and the rule that decided it."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES, UNWANTED_HOSTS)
