@@ -1,12 +1,11 @@
 """Runnable queries: each function takes a SparkSession and the folder holding the
 input tables (``<folder>/<table>.parquet``) and returns a DataFrame.
 
-Queries over the cleaned fact rebuild it from ``order_lines_raw`` inside their own
-plan, so every query's work grows with the raw table."""
+Queries over the cleaned fact clean ``order_lines_raw`` once per session and again when its
+files have changed."""
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,9 @@ from ordercraft.plans import incremental as refresh
 from ordercraft.operators.cleaning import iqr_fences
 from ordercraft.plans.clean import CLEANED_FACT_CTE, CleaningStages, audit_of_stages, cleaning_stages, imputation_review
 from ordercraft.plans.incremental import RefreshState
-from ordercraft.session import unique_name
 from ordercraft.sources.csv_text import export_load_audit as audit_exports
 from ordercraft.sources.csv_text import header_columns, header_name_clashes, parse_csv_lines
-from ordercraft.sources.tables import read_order_csv_text, read_order_line_updates, read_order_lines_raw
+from ordercraft.sources.tables import folder_id, input_id, read_order_csv_text, read_order_line_updates, read_order_lines_raw
 from ordercraft.sources.warehouse import CATALOG_LOCK, Warehouse
 from ordercraft.streaming.monthly_sales import run_monthly_sales_stream
 
@@ -28,19 +26,10 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_order_lines_raw(spark, folder)
 
 
-# Cleaning stages already built in this process, per (application, input folder).
+# Cleaning stages already built in this process, per (application, input files).
 _STAGES: dict[tuple, CleaningStages] = {}
 
 
-def _input_signature(folder: str) -> tuple:
-    path = os.path.join(folder, "order_lines_raw.parquet")
-    try:
-        st = os.stat(path)
-        return (os.path.abspath(folder), st.st_mtime_ns, st.st_size)
-    except OSError:
-        return (folder,)
-
-
 def cleaned_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The 27-column cleaned fact over the folder's raw lines.
 
@@ -54,7 +43,7 @@ def cleaned_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_stages(spark: SparkSession, folder: str) -> CleaningStages:
     """The cleaning stages of the folder's raw lines, built once per session."""
-    key = (spark.sparkContext.applicationId, *_input_signature(folder))
+    key = (spark.sparkContext.applicationId, input_id(spark, folder, ["order_lines_raw"]))
     stages = _STAGES.get(key)
     if stages is None:
         stages = cleaning_stages(read_order_lines_raw(spark, folder))
@@ -211,40 +200,23 @@ correlation_matrix = _on_fact(quality.correlation_matrix)
 INPUT_TABLES = ("order_lines_raw", "order_line_updates", "order_csv_text")
 
 
-def _source_id(folder: str, tables: tuple[str, ...] = INPUT_TABLES) -> str:
-    """The input folder plus, where it is a local path, the size and modification
-    time of its input tables, so saved state built from other data is not reused."""
-    parts = [os.path.abspath(folder)]
-    for table in tables:
-        try:
-            st = os.stat(os.path.join(folder, f"{table}.parquet"))
-            parts.append(f"{table}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            continue
-    return "|".join(parts)
-
-
-def _digest(folder: str, tables: tuple[str, ...] = INPUT_TABLES) -> str:
-    return hashlib.sha1(_source_id(folder, tables).encode("utf-8")).hexdigest()[:12]
-
-
 def sales_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The star-schema warehouse of one input folder."""
-    return Warehouse(spark, database=f"sales_warehouse_{_digest(folder)}")
+    return Warehouse(spark, database=f"sales_warehouse_{folder_id(spark, folder)}")
 
 
 def saved_tables(spark: SparkSession, folder: str) -> Warehouse:
     """Where single results of an input folder are saved, apart from its warehouse."""
-    return Warehouse(spark, database=f"sales_tables_{_digest(folder)}")
+    return Warehouse(spark, database=f"sales_tables_{folder_id(spark, folder)}")
 
 
 def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The folder's warehouse, built first if it is missing or incomplete.  Jobs that
-    need it at the same time wait for one build."""
-    wh = sales_warehouse(spark, folder)
+    """The folder's warehouse, built first if it is missing, incomplete or older than the raw
+    lines.  Jobs that need it at the same time wait for one build."""
+    wh, source = sales_warehouse(spark, folder), input_id(spark, folder, ["order_lines_raw"])
     with CATALOG_LOCK:
-        if not jobs.warehouse_is_complete(wh, _source_id(folder)):
-            jobs.build_warehouse(raw_lines(spark, folder), wh, _source_id(folder))
+        if not jobs.warehouse_is_complete(wh, source):
+            jobs.build_warehouse(raw_lines(spark, folder), wh, source)
     return wh
 
 
@@ -286,19 +258,19 @@ def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Export the cleaned fact as CSV files and return the files read back."""
     wh = saved_tables(spark, folder)
-    return jobs.csv_export(cleaned_fact(spark, folder), jobs.export_folder(wh, f"order_lines_csv_{_digest(folder)}"))
+    return jobs.csv_export(cleaned_fact(spark, folder), jobs.export_folder(wh, "order_lines_csv"))
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star schema from the raw lines; (table_name, row_count)."""
     with CATALOG_LOCK:
-        return jobs.build_warehouse(raw_lines(spark, folder), sales_warehouse(spark, folder), _source_id(folder))
+        return jobs.build_warehouse(raw_lines(spark, folder), sales_warehouse(spark, folder), input_id(spark, folder, ["order_lines_raw"]))
 
 
 def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse when missing or incomplete, then list it."""
     with CATALOG_LOCK:
-        return jobs.warehouse_bootstrap(raw_lines(spark, folder), sales_warehouse(spark, folder), _source_id(folder))
+        return jobs.warehouse_bootstrap(raw_lines(spark, folder), sales_warehouse(spark, folder), input_id(spark, folder, ["order_lines_raw"]))
 
 
 def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,7 +287,7 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the twelve business questions as tables; (question, row_count)."""
-    return jobs.business_report(raw_lines(spark, folder), Warehouse(spark, database=f"sales_reports_{_digest(folder)}"))
+    return jobs.business_report(raw_lines(spark, folder), Warehouse(spark, database=f"sales_reports_{folder_id(spark, folder)}"))
 
 
 # Example of a parameterised query: regional sales of one segment above a threshold.
@@ -346,34 +318,19 @@ def parameterized_sql(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every pending update batch and return the refreshed cleaned fact.  The state
     belongs to the base lines, so a later delivery adds to the batches applied before."""
-    wh = Warehouse(spark, database="sales_refresh")
-    target = _digest(folder, ("order_lines_raw",))
-    state = RefreshState(spark, f"{wh.root}/state_{target}")
+    wh = Warehouse(spark, database=f"sales_refresh_{folder_id(spark, folder)}")
+    state = RefreshState(spark, f"{wh.root}/state_{input_id(spark, folder, ['order_lines_raw'])}")
     fact = refresh.incremental_refresh(raw_lines(spark, folder), read_order_line_updates(spark, folder), state)
-    return wh.save_table(fact, f"order_lines_{target}")
-
-
-def _delivered(spark: SparkSession, folder: str) -> str:
-    """Digest of the path, size and modification time of every input file, as the
-    file system that Spark reads them from lists them.  If that system keeps no times, the
-    digest is another one each time, as a change could go unseen."""
-    found = []
-    for table in INPUT_TABLES:
-        place = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
-        files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listFiles(place, True)
-        while files.hasNext():
-            file = files.next()
-            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime() or unique_name("undated")))
-    return hashlib.sha1(repr(sorted(found, key=str)).encode("utf-8")).hexdigest()
+    return wh.save_table(fact, "order_lines")
 
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the nightly warehouse up to date with corrections and new export files."""
-    target = _digest(folder, ("order_lines_raw",))
-    wh = Warehouse(spark, database=f"sales_nightly_{target}")
+    # The applied corrections belong to the base lines, so other base lines start anew.
+    wh = Warehouse(spark, database=f"sales_nightly_{input_id(spark, folder, ['order_lines_raw'])[:12]}")
     with CATALOG_LOCK:
         return nightly.nightly_refresh(
-            raw_lines(spark, folder), read_order_line_updates(spark, folder), read_order_csv_text(spark, folder), wh, _delivered(spark, folder)
+            raw_lines(spark, folder), read_order_line_updates(spark, folder), read_order_csv_text(spark, folder), wh, input_id(spark, folder, INPUT_TABLES)
         )
 
 
@@ -384,7 +341,7 @@ def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         raw_lines(spark, folder),
         os.path.join(folder, "order_line_updates*.parquet"),
-        f"{wh.root}/monthly_totals_{_digest(folder)}",
+        f"{wh.root}/monthly_totals_{input_id(spark, folder, INPUT_TABLES[:2])}",
         updates_base_path=folder,
     )
 

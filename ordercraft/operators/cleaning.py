@@ -15,7 +15,7 @@ The steps, in the order the cleaned fact applies them:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from ordercraft.functions.text import strip_unicode, title_case_stripped
 from ordercraft.operators.positions import null_safe_join_condition
 from ordercraft.operators.quantiles import exact_quantiles
 from ordercraft.schema import CATEGORICAL_COLUMNS
+from ordercraft.session import stage_table
 
 
 def parse_postal_codes(df: DataFrame, column: str = "postal_code") -> DataFrame:
@@ -64,37 +65,35 @@ def impute_postal_codes(raw: DataFrame) -> DataFrame:
     return impute_group_mode(parse_postal_codes(raw), "postal_code", ("city", "state"))
 
 
-def dedup_keep_first(df: DataFrame, order_col: str = "row_id") -> DataFrame:
+def dedup_keep_first(df: DataFrame, order_col: str = "row_id", copies: str | None = None) -> DataFrame:
     """Keep, of each group of rows equal in every column except ``order_col`` (nulls
-    equal, text compared exactly), only the row with the smallest ``order_col``.
+    equal, text compared exactly), only the row with the smallest ``order_col``.  With
+    ``copies``, a column of that name says how many rows the group had.
 
     All other columns are the grouping key, so the kept row is the group key plus
     ``min(order_col)``: one shuffle, combined map-side, with no join back."""
     keys = [c for c in df.columns if c != order_col]
-    kept = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
-    return kept.select(*df.columns)
-
-
-def duplicate_groups(df: DataFrame, order_col: str = "row_id") -> DataFrame:
-    """The keys (all columns but ``order_col``) of groups with more than one row, with
-    their size in ``_dup_rows``."""
-    keys = [c for c in df.columns if c != order_col]
-    return (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_dup_rows")).where(F.col("_dup_rows") > 1)
-    )
+    kept = df.groupBy(*keys).agg(F.min(order_col).alias(order_col), *([F.count(F.lit(1)).alias(copies)] if copies else []))
+    return kept.select(*df.columns, *([copies] if copies else []))
 
 
 def duplicate_members(df: DataFrame, order_col: str = "row_id") -> DataFrame:
     """Every row that has at least one duplicate (equal in all columns but
     ``order_col``, nulls equal), unchanged and unordered.
 
-    Duplicate groups are found by aggregation and joined back null-safely, so even a
-    group of copies holding a large share of the table is never gathered in one task
-    (the join's skew handling splits it)."""
+    Rows are counted by a 64-bit hash of the compared columns, so only the hash of every
+    row is shuffled.  Rows that share their hash are staged, and only those are compared
+    in full.  Groups are joined back rather than gathered, so one that holds a large share
+    of the table is split like any skewed key."""
     keys = [c for c in df.columns if c != order_col]
-    groups = duplicate_groups(df, order_col)
-    cond = null_safe_join_condition(df, groups, keys)
-    return df.join(groups, cond, "left_semi")
+    # A null and the next column's equal value hash alike, so nulls are marked.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in keys])
+    hashed = df.withColumn("_row_hash", F.xxhash64(nulls, *keys))
+    shared = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_row_hash")
+    candidates = stage_table(hashed.join(shared, "_row_hash", "left_semi").select(*df.columns, "_row_hash"), "duplicate-candidates")
+    groups = candidates.groupBy("_row_hash", *keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    cond = (candidates["_row_hash"] == groups["_row_hash"]) & null_safe_join_condition(candidates, groups, keys)
+    return candidates.join(groups, cond, "left_semi").select(*df.columns)
 
 
 def duplicate_rows(df: DataFrame, order_col: str = "row_id") -> DataFrame:
@@ -229,9 +228,3 @@ def flag_and_cap(df: DataFrame, fences: DataFrame, columns: Sequence[str] = ("sa
         extra += flag_and_cap_columns(F.col(c), F.col(f"_{c}_lower"), F.col(f"_{c}_upper"), c)
     return joined.select(*[F.col(c) for c in df.columns], *extra)
 
-
-def fences_from_mapping(spark, fences: Mapping[str, tuple[float, float]]) -> DataFrame:
-    """A fences DataFrame from literal (lower, upper) pairs, for callers that fix the
-    bounds themselves."""
-    rows = [(c, float(lo), float(hi)) for c, (lo, hi) in fences.items()]
-    return spark.createDataFrame(rows, "column_name string, lower double, upper double")

@@ -10,7 +10,8 @@ at all, makes a single task sort a large share of the table.
 2. rows are numbered inside each (group, band) with an ordinary window - a band is
    small whatever the key distribution, and bands spread over all tasks;
 3. per (group, band), the total weight of the earlier bands of that group is added.
-   The band totals are one row per band, far fewer than the rows.
+   The band totals are one row per band, far fewer than the rows.  Where bands are many
+   themselves, they are summed up in two levels: inside each coarse band, and over those.
 
 Because the band is a pure function of each row, every evaluation of the plan bands
 rows the same way; nothing has to be sampled, materialised or checkpointed.
@@ -70,6 +71,7 @@ def prefix_positions(
     weight: str | Column | None = None,
     out_col: str = "position",
     weights: Mapping[str, str | Column | None] | None = None,
+    coarse: Column | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the total ``weight`` (default 1 per row) of the rows that come
     strictly before each row within its ``partition_by`` group, in ``order_by`` order.
@@ -79,7 +81,9 @@ def prefix_positions(
     :func:`block_band`).  With unit weights and a total order this is
     ``row_number() - 1``; with ``weight`` a row count over distinct values it is the
     number of underlying rows before each value, which gives ranks and exact
-    quantile positions.  Rows that tie on every ordering column are ordered
+    quantile positions.  ``coarse`` is a wider band that never decreases along ``band``
+    either; no task then reads more band totals of a group than one coarse band has, or
+    than there are coarse bands.  Rows that tie on every ordering column are ordered
     arbitrarily among themselves."""
     part = list(partition_by)
     sums = dict(weights) if weights is not None else {out_col: weight}
@@ -88,29 +92,36 @@ def prefix_positions(
     def as_col(w):
         return F.lit(1) if w is None else (F.col(w) if isinstance(w, str) else w)
 
-    banded = df.select("*", *[as_col(w).cast("long").alias(names[o]) for o, w in sums.items()], band.alias("_pos_band"))
+    banded = df.select("*", *[as_col(w).cast("long").alias(names[o]) for o, w in sums.items()], band.alias("_pos_band"), (F.lit(0) if coarse is None else coarse).alias("_pos_coarse"))
     inner = (
-        Window.partitionBy(*part, "_pos_band")
+        Window.partitionBy(*part, "_pos_coarse", "_pos_band")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     numbered = banded.select(
         "*", *[F.coalesce(F.sum(n).over(inner), F.lit(0)).alias(f"{n}_in") for n in names.values()]
     )
-    band_totals = banded.groupBy(*part, "_pos_band").agg(*[F.sum(n).alias(f"{n}_band") for n in names.values()])
-    earlier = Window.partitionBy(*part).orderBy("_pos_band").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = band_totals.select(
-        *[F.col(c).alias(f"_pos_k_{i}") for i, c in enumerate(part)],
-        F.col("_pos_band").alias("_pos_k_band"),
-        *[F.coalesce(F.sum(f"{n}_band").over(earlier), F.lit(0)).alias(f"{n}_off") for n in names.values()],
-    )
-    cond = F.col("_pos_band") == F.col("_pos_k_band")
-    for i, c in enumerate(part):
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_pos_k_{i}"))
-    joined = numbered.join(offsets, cond, "inner")
+    keys = [*part, "_pos_coarse", "_pos_band"]
+    totals = banded.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names.values()])
+    levels = [(totals, "_pos_band", "_off")]
+    if coarse is not None:
+        levels.append((totals.groupBy(*keys[:-1]).agg(*[F.sum(n).alias(n) for n in names.values()]), "_pos_coarse", "_coarse"))
+    joined = numbered
+    for level, by, suffix in levels:
+        of = [c for c in keys if c in level.columns]
+        earlier = Window.partitionBy(*[c for c in of if c != by]).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = level.select(
+            *[F.col(c).alias(f"{c}{suffix}") for c in of],
+            *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}{suffix}") for n in names.values()],
+        )
+        cond = F.lit(True)
+        for c in of:
+            same = F.col(c) == F.col(f"{c}{suffix}") if c.startswith("_pos_") else F.col(c).eqNullSafe(F.col(f"{c}{suffix}"))
+            cond = cond & same
+        joined = joined.join(offsets, cond, "inner")
     return joined.select(
         *[F.col(c) for c in df.columns],
-        *[(F.col(f"{n}_in") + F.col(f"{n}_off")).cast("long").alias(o) for o, n in names.items()],
+        *[sum((F.col(f"{n}{suffix}") for _, _, suffix in levels), F.col(f"{n}_in")).cast("long").alias(o) for o, n in names.items()],
     )
 
 

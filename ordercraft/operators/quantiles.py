@@ -7,7 +7,8 @@ billions of distinct amounts.  Here quantiles take two light passes:
 1. count the values per (group, log-scale band) - a map-side combined aggregate
    whose output is a few thousand rows per group at most;
 2. from the band counts find, per group and probability, the band that holds each
-   wanted rank, then rank only the values of those few bands.
+   wanted rank, then rank only the values of those few bands.  Each of them is split into
+   4096 finer bands first, so one window sorts about a millionth of evenly spread values.
 
 The quantile at probability ``p`` over ``n`` sorted values ``x_0..x_{n-1}`` is
 ``x_lo + (h - lo) (x_hi - x_lo)`` with ``h = p (n - 1)``, ``lo = floor(h)`` and
@@ -21,7 +22,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercraft.operators.positions import log_band
+from ordercraft.operators.positions import log_band, prefix_positions
+
+#: Bands per factor of two that the values of a target band are ranked in.
+FINE_BANDS = 256 << 12
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, by: list[str], extra: list[str], how: str) -> DataFrame:
@@ -87,8 +91,7 @@ def exact_quantiles(
     vals = join_on_keys(base, needed, by, ["_q_b"], "left_semi").groupBy(*by, "_q_b", "_q_v").agg(
         F.count(F.lit(1)).alias("_q_c")
     )
-    in_band = Window.partitionBy(*by, "_q_b").orderBy("_q_v").rowsBetween(Window.unboundedPreceding, -1)
-    vals = vals.withColumn("_q_start", F.coalesce(F.sum("_q_c").over(in_band), F.lit(0)))
+    vals = prefix_positions(vals, [*by, "_q_b"], [F.col("_q_v").asc()], log_band("_q_v", FINE_BANDS), weight="_q_c", out_col="_q_start")
     hits = join_on_keys(targets, vals, by, ["_q_b"], "inner").where(
         (F.col("local") >= F.col("_q_start")) & (F.col("local") < F.col("_q_start") + F.col("_q_c"))
     )

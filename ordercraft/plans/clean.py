@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.functions.parse import parse_whole_number
@@ -26,32 +26,44 @@ from ordercraft.operators.cleaning import (
     normalize_text,
 )
 from ordercraft.schema import FACT_COLUMNS, RAW_COLUMNS
-from ordercraft.session import stage_table
+from ordercraft.session import drop_staged, stage_table
+
+COPIES = "copies"
+
+
+def duplicate_counts() -> tuple[Column, Column]:
+    """Rows that had a duplicate, and rows that deduplication removed, from ``copies``."""
+    n = F.col(COPIES)
+    found = F.coalesce(F.sum(F.when(n > 1, n)), F.lit(0)).cast("bigint")
+    return found, F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint")
 
 
 @dataclass(frozen=True)
 class CleaningStages:
     """The intermediate frames of the cleaning, for audits and reviews."""
 
-    imputed: DataFrame  # step 1: postal codes parsed and imputed
-    deduplicated: DataFrame  # step 2
-    typed: DataFrame  # steps 3 to 5: typed, normalised, with date features
+    typed: DataFrame  # steps 1 to 5, with ``copies``, how many equal lines each one had
     fences: DataFrame  # step 6: interquartile fences
     fact: DataFrame  # the 27-column result
+    counted: DataFrame  # the fact with ``copies``
+
+    def drop(self) -> None:
+        """Delete the staged lines, once the fact is saved elsewhere."""
+        drop_staged(self.typed, self.fences)
 
 
 def cleaning_stages(raw: DataFrame) -> CleaningStages:
     """Run the six cleaning steps over raw lines (``row_id`` plus 17 text columns)."""
     raw = raw.select(*RAW_COLUMNS)
     imputed = impute_postal_codes(raw)
-    deduplicated = dedup_keep_first(imputed, "row_id")
+    deduplicated = dedup_keep_first(imputed, "row_id", copies=COPIES)
     # The typed lines feed the fence quantiles and the fact rows; staging them once
     # keeps the deduplication shuffle from running once per branch.
     typed = stage_table(add_date_features(normalize_text(coerce_types(deduplicated))), "typed-lines")
     # One row per column; staged so later reads of the fact do not recompute them.
     fences = stage_table(fence_bounds(typed, ("sales", "shipping_days")), "fences")
-    fact = flag_and_cap(typed, fences, ("sales", "shipping_days")).select(*FACT_COLUMNS)
-    return CleaningStages(imputed, deduplicated, typed, fences, fact)
+    counted = flag_and_cap(typed, fences, ("sales", "shipping_days")).select(*FACT_COLUMNS, COPIES)
+    return CleaningStages(typed, fences, counted.select(*FACT_COLUMNS), counted)
 
 
 def clean_order_lines(raw: DataFrame) -> DataFrame:
@@ -67,22 +79,13 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 
 def audit_of_stages(st: CleaningStages) -> DataFrame:
-    """:func:`cleaning_audit` over already built stages."""
-    keys = [c for c in st.imputed.columns if c != "row_id"]
-    imputed_stats = st.imputed.agg(
-        F.count_if(F.col("postal_code").isNull()).alias("postal_code_missing"),
-    )
-    group_sizes = st.imputed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    dup_stats = group_sizes.agg(
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("rows_removed"),
-    )
-    date_stats = st.typed.agg(
-        (F.count_if(F.col("order_date").isNull()) + F.count_if(F.col("ship_date").isNull())).alias("unparsed_dates"),
-    )
-    return imputed_stats.crossJoin(dup_stats).crossJoin(date_stats).select(
-        F.col("postal_code_missing").cast("bigint"), "duplicate_rows", "rows_removed",
-        F.col("unparsed_dates").cast("bigint"),
+    """:func:`cleaning_audit` over already built stages: one pass over the kept lines, as
+    equal lines have the same postal code."""
+    found, removed = duplicate_counts()
+    return st.typed.agg(
+        F.coalesce(F.sum(F.when(F.col("postal_code").isNull(), F.col(COPIES))), F.lit(0)).cast("bigint").alias("postal_code_missing"),
+        found.alias("duplicate_rows"), removed.alias("rows_removed"),
+        (F.count_if(F.col("order_date").isNull()) + F.count_if(F.col("ship_date").isNull())).cast("bigint").alias("unparsed_dates"),
     )
 
 

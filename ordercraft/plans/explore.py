@@ -547,10 +547,11 @@ def top_customer_sequence(f: DataFrame, n: int = 5) -> DataFrame:
     lines = f.join(F.broadcast(ids), "customer_id", "left_semi").select(
         "row_id", "customer_id", "order_id", "order_date", cents().alias("sales")
     )
+    # Summed per block of row ids and then per date, as a hot customer has many blocks.
+    day = F.coalesce(F.datediff("order_date", F.lit("1970-01-01")), F.lit(-(1 << 30)))
     numbered = prefix_positions(
         lines, ["customer_id"], [F.col("order_date").asc_nulls_first(), F.col("row_id").asc()],
-        block_band(F.coalesce(F.datediff("order_date", F.lit("1970-01-01")), F.lit(-(1 << 30))), "row_id"),
-        out_col="_before",
+        block_band(day, "row_id"), out_col="_before", coarse=day,
     )
     return numbered.select(
         "row_id", "customer_id", "order_id", "order_date", "sales", (F.col("_before") + 1).cast("int").alias("order_seq")

@@ -2,26 +2,31 @@
 warehouse, its bootstrap, and the business report.
 
 Each job computes the cleaned fact once.  Later steps read the written table back
-(or a reliable checkpoint in the session's shared checkpoint folder), so the
+(or files staged in the session's shared checkpoint folder), so the
 cleaning plan never runs twice and every step after a write has a short lineage."""
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.plans import business as _business
 from ordercraft.plans.business import BUSINESS_QUESTIONS
-from ordercraft.plans.clean import CLEANED_FACT_CTE, clean_order_lines, cleaning_stages
+from ordercraft.plans.clean import CLEANED_FACT_CTE, clean_order_lines, cleaning_stages, duplicate_counts
 from ordercraft.plans.explore import dim_customers, dim_products, unique_key_check
 from ordercraft.plans.views import VIEW_SQL
 from ordercraft.schema import FACT_SCHEMA
 from ordercraft.sources.csv_files import read_csv, write_csv
 from ordercraft.sources.csv_text import read_csv_exports
-from ordercraft.sources.warehouse import CATALOG_LOCK, Warehouse
+from ordercraft.sources.warehouse import CATALOG_LOCK, Version, Warehouse
+
+log = logging.getLogger(__name__)
 
 FACT_TABLE = "order_lines"
 CUSTOMERS_TABLE = "customers"
@@ -39,25 +44,26 @@ class CleaningReport:
     report: DataFrame  # one row: postal codes, dates left null; duplicates found and removed
 
 
-def clean_and_save(raw: DataFrame, warehouse: Warehouse, table: str = FACT_TABLE, partition_by=("order_year",)) -> CleaningReport:
+def clean_and_save(raw: DataFrame, target: Warehouse | Version, table: str = FACT_TABLE, partition_by=("order_year",)) -> CleaningReport:
     """Clean raw lines, save the fact as ``table`` (replacing it) and report the
     nulls left in postal_code, order_date and ship_date and the duplicate rows found
-    and removed.  The report counts the saved table, not a second cleaning run.
+    and removed.  Spark counts them while it writes the table, so the report takes no pass
+    of its own; it is logged as well.
     The table is partitioned by order year so year filters skip whole folders."""
     st = cleaning_stages(raw)
-    saved = warehouse.save_table(st.fact, table, partition_by).select(*st.fact.columns)
-    keys = [c for c in st.imputed.columns if c != "row_id"]
-    dups = st.imputed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("duplicate_rows_found"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows_removed"),
-    )
-    nulls = saved.agg(
+    found, removed = duplicate_counts()
+    counts = Observation(f"cleaning of {table}")
+    counted = st.counted.observe(
+        counts,
         F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(F.col("postal_code").isNull()).alias("postal_code_nulls"),
-        F.count_if(F.col("order_date").isNull()).alias("order_date_nulls"),
-        F.count_if(F.col("ship_date").isNull()).alias("ship_date_nulls"),
+        *[F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in ("postal_code", "order_date", "ship_date")],
+        found.alias("duplicate_rows_found"), removed.alias("duplicate_rows_removed"),
     )
-    return CleaningReport(saved, nulls.crossJoin(dups))
+    saved = target.save_table(counted.select(*st.fact.columns), table, partition_by).select(*st.fact.columns)
+    st.drop()
+    log.info("%s cleaned: %s", table, counts.get)
+    report = raw.sparkSession.createDataFrame([tuple(counts.get.values())], ", ".join(f"{c} bigint" for c in counts.get))
+    return CleaningReport(saved, report)
 
 
 def table_overwrite(fact: DataFrame, warehouse: Warehouse, name: str = FACT_TABLE, partition_by=()) -> DataFrame:
@@ -89,73 +95,71 @@ def csv_export(fact: DataFrame, path: str) -> DataFrame:
     return back
 
 
+def create_views(version: Version, fact_table: str = FACT_TABLE) -> None:
+    """Create or replace the five summary views over the version's fact."""
+    for name, sql in VIEW_SQL.items():
+        version.create_view(name, sql.format(fact=version.qualified(fact_table)))
+
+
 def register_views(warehouse: Warehouse, fact_table: str = FACT_TABLE) -> DataFrame:
     """Create or replace the five summary views over the saved fact; returns
     (view_name, row_count) counted through the views themselves."""
-    for name, sql in VIEW_SQL.items():
-        warehouse.create_view(name, sql.format(fact=warehouse.qualified(fact_table)))
-    counts = warehouse.row_counts(list(VIEW_SQL))
-    return counts.select(F.col("name").alias("view_name"), "row_count")
+    version = warehouse.current(fact_table)
+    create_views(version, fact_table)
+    return version.row_counts(list(VIEW_SQL)).select(F.col("name").alias("view_name"), "row_count")
 
 
-def build_warehouse(raw: DataFrame, warehouse: Warehouse, source: str = "") -> DataFrame:
-    """Build the star schema from raw lines: the cleaned fact, the customer and product
-    dimensions (checked for unique keys before they are written), and the five
-    views.  Returns (table_name, row_count) of the three written tables."""
-    warehouse.write_manifest("building", source, {})
-    fact = clean_and_save(raw, warehouse, FACT_TABLE).fact
-    customers = dim_customers(fact)
-    products = dim_products(fact)
-    for dim, key in ((customers, "customer_id"), (products, "product_id")):
+def save_dimensions(fact: DataFrame, version: Version) -> None:
+    """Save the customer and product dimensions; neither is written if a key repeats."""
+    dimensions = {CUSTOMERS_TABLE: (dim_customers(fact), "customer_id"), PRODUCTS_TABLE: (dim_products(fact), "product_id")}
+    for dim, key in dimensions.values():
         repeated = unique_key_check(dim, key).limit(5).collect()
         if repeated:
             raise DuplicateKeyError(f"{key} repeats in the dimension: {[r.key_value for r in repeated]}")
-    warehouse.save_table(customers, CUSTOMERS_TABLE)
-    warehouse.save_table(products, PRODUCTS_TABLE)
-    register_views(warehouse, FACT_TABLE)
-    counts = warehouse.row_counts(list(WAREHOUSE_TABLES))
-    warehouse.write_manifest("complete", source, {r.name: r.row_count for r in counts.collect()})
-    return counts.select(F.col("name").alias("table_name"), "row_count")
+    for name, (dim, _) in dimensions.items():
+        version.save_table(dim, name)
+
+
+def build_warehouse(raw: DataFrame, warehouse: Warehouse, source: str = "") -> DataFrame:
+    """Build the star schema from raw lines: the cleaned fact, the customer and product
+    dimensions (checked for unique keys before they are written), and the five
+    views.  They replace those of the last build all at once.  Returns (table_name,
+    row_count) of the three written tables."""
+    with warehouse.new_version(source) as new:
+        save_dimensions(clean_and_save(raw, new, FACT_TABLE).fact, new)
+        create_views(new)
+        new.count_tables()
+    return raw.sparkSession.createDataFrame([(t, new.tables[t]) for t in WAREHOUSE_TABLES], "table_name string, row_count bigint")
 
 
 def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     """Tables and views of the warehouse: object_type, name and, for tables, the row
     count; views first, then tables, each by name."""
-    objects = warehouse.objects()
-    spark = warehouse.spark
-    listing = spark.createDataFrame(objects or [], "object_type string, name string")
-    tables = [n for t, n in objects if t == "table"]
-    counts = warehouse.row_counts(tables)
-    out = listing.join(counts, "name", "left").select(
-        "object_type", "name", F.when(F.col("object_type") == "table", F.col("row_count")).cast("bigint").alias("row_count")
-    )
+    version = warehouse.current()
+    objects = version.objects() if version else []
+    listing = warehouse.spark.createDataFrame(objects, "object_type string, name string")
+    counts = version.row_counts([n for t, n in objects if t == "table"]) if version else listing.select("name", F.lit(0).alias("row_count"))
+    out = listing.join(counts, "name", "left").select("object_type", "name", F.col("row_count").cast("bigint"))
     return out.orderBy(F.when(F.col("object_type") == "view", 0).otherwise(1), "name")
 
 
 def warehouse_is_complete(warehouse: Warehouse, source: str) -> bool:
-    """True when the last build of ``source`` finished and every table and view is
-    present with the row count the build recorded."""
-    manifest = warehouse.read_manifest()
-    if not manifest or any(status != "complete" or src != source for status, src, _, _ in manifest):
-        return False
-    recorded = {name: n for _, _, name, n in manifest}
-    if set(recorded) != set(WAREHOUSE_TABLES):
-        return False
-    if not all(warehouse.attach(t) for t in WAREHOUSE_TABLES):
+    """True when the warehouse in use was built from ``source`` and every table and view
+    is there with the row count that the build recorded."""
+    if warehouse.source() != source:
         return False
-    actual = {r.name: r.row_count for r in warehouse.row_counts(list(WAREHOUSE_TABLES)).collect()}
-    if actual != recorded:
+    try:
+        version = warehouse.current()
+        complete = set(WAREHOUSE_TABLES) <= set(version.tables) and set(VIEW_SQL) <= set(version.views)
+        return complete and {r.name: r.row_count for r in version.row_counts(list(version.tables)).collect()} == version.tables
+    except (AnalysisException, Py4JJavaError):  # files are missing
         return False
-    if not all(warehouse.has_view(v) for v in VIEW_SQL):
-        register_views(warehouse, FACT_TABLE)
-    return True
 
 
 def warehouse_bootstrap(raw: DataFrame, warehouse: Warehouse, source: str) -> DataFrame:
     """Build the warehouse only when it is missing, incomplete or built from another
-    source; otherwise reuse it.  A run stopped half-way leaves the manifest marked
-    as building, so the next run rebuilds every table.  Returns the warehouse
-    summary."""
+    source; otherwise reuse it.  A run stopped half-way publishes nothing, so the next run
+    builds every table.  Returns the warehouse summary."""
     if not warehouse_is_complete(warehouse, source):
         build_warehouse(raw, warehouse, source)
     return warehouse_summary(warehouse)
@@ -168,19 +172,20 @@ def business_report(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Cleaning stages the typed lines as Parquet, so each question scans only its own
     columns instead of cleaning again."""
-    fact = cleaning_stages(raw).fact
-    for question, fn in BUSINESS_QUESTIONS.items():
-        warehouse.save_table(fn(fact), question)
-    counts = warehouse.row_counts(list(BUSINESS_QUESTIONS))
-    return counts.select(F.col("name").alias("question"), "row_count")
+    stages = cleaning_stages(raw)
+    with warehouse.new_version() as new:
+        for question, fn in BUSINESS_QUESTIONS.items():
+            new.save_table(fn(stages.fact), question)
+    stages.drop()
+    return new.row_counts(list(BUSINESS_QUESTIONS)).select(F.col("name").alias("question"), "row_count")
 
 
 def run_sql(spark: SparkSession, warehouse: Warehouse, sql: str, params: dict | None = None) -> DataFrame:
-    """Run caller SQL over the warehouse database with named bind values
+    """Run caller SQL over the tables and views in use, all of one version, with named bind values
     (``:name`` markers, usable in WHERE, HAVING and LIMIT)."""
     with CATALOG_LOCK:  # table names are resolved here; the caller's database stays
         before = spark.catalog.currentDatabase()
-        spark.catalog.setCurrentDatabase(warehouse.database)
+        spark.catalog.setCurrentDatabase(warehouse.current().database)
         try:
             return spark.sql(sql, args=params or {})
         finally:

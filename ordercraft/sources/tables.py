@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.schema import CSV_TEXT_SCHEMA, RAW_SCHEMA, UPDATES_SCHEMA
+from ordercraft.session import unique_name
 
 
 def table_path(folder: str, name: str) -> str:
@@ -15,6 +18,30 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def folder_id(spark: SparkSession, folder: str) -> str:
+    """Digest of the folder's full path, the same for every way to write it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    full = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(place)
+    return hashlib.sha1(full.toString().encode("utf-8")).hexdigest()[:12]
+
+
+def input_id(spark: SparkSession, folder: str, tables: Sequence[str]) -> str:
+    """Digest of the path, size and modification time of every file of the tables, as the
+    file system that Spark reads them from lists them; tables that don't exist count as
+    empty.  If that system keeps no times, the digest is another one each time, as a change
+    could go unseen."""
+    found = []
+    for table in tables:
+        place = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
+        system = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if system.exists(place):
+            files = system.listFiles(place, True)
+            while files.hasNext():
+                file = files.next()
+                found.append((file.getPath().toString(), file.getLen(), file.getModificationTime() or unique_name("undated")))
+    return hashlib.sha1(repr(sorted(found, key=str)).encode("utf-8")).hexdigest()
+
+
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     # Reading with the declared schema keeps column order and types fixed and lets
     # Parquet prune columns and push filters down.

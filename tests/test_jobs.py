@@ -3,6 +3,7 @@ bootstrap, incremental refresh and the monthly-sales stream."""
 
 import datetime as dt
 import os
+import shutil
 import uuid
 from decimal import Decimal
 
@@ -16,7 +17,7 @@ from ordercraft.plans.views import VIEW_FUNCTIONS
 from ordercraft.schema import CSV_HEADER_NAMES, CSV_TEXT_SCHEMA, RAW_COLUMNS, UPDATES_SCHEMA
 from ordercraft.sources.csv_text import header_columns, header_name_clashes, parse_csv_lines
 from ordercraft.sources.tables import read_order_line_updates, read_order_lines_raw
-from ordercraft.sources.warehouse import Warehouse
+from ordercraft.sources.warehouse import KEPT_VERSIONS, MANIFEST, Version, Warehouse
 from ordercraft.streaming.monthly_sales import run_monthly_sales_stream
 
 
@@ -89,18 +90,77 @@ def test_build_and_bootstrap_warehouse(spark, small_folder, scratch):
     # Each view gives exactly the rows of its DataFrame function.
     for name, fn in VIEW_FUNCTIONS.items():
         assert _rows(wh.table(name)) == _rows(fn(wh.table("order_lines")))
-    # A complete warehouse is reused; a stopped build is completed by the next run.
-    manifest = wh.read_manifest()
+    # A complete warehouse is reused; one built from another source is not.
+    manifest = wh.manifest()
     assert jobs.warehouse_is_complete(wh, "src")
-    jobs.warehouse_bootstrap(raw, wh, "src")
-    assert wh.read_manifest() == manifest
-    wh.write_manifest("building", "src", {})
-    assert not jobs.warehouse_is_complete(wh, "src")
-    again = [tuple(r) for r in jobs.warehouse_bootstrap(raw, wh, "src").collect()]
-    assert again == summary
+    assert [tuple(r) for r in jobs.warehouse_bootstrap(raw, wh, "src").collect()] == summary
+    assert wh.manifest() == manifest
     assert not jobs.warehouse_is_complete(wh, "another source")
     # Re-registering views is repeatable.
     assert jobs.register_views(wh).count() == 5
+    # A warehouse without its files is built again.
+    spark.sql(f"DROP DATABASE {wh.current().database} CASCADE")
+    assert not jobs.warehouse_is_complete(wh, "src")
+    assert [tuple(r) for r in jobs.warehouse_bootstrap(raw, wh, "src").collect()] == summary
+
+
+def test_a_new_session_finds_the_warehouse(spark, scratch):
+    wh = Warehouse(spark, root=scratch, database=f"wh_{uuid.uuid4().hex[:8]}")
+    parts = spark.createDataFrame([(1, None), (2, 2017), (3, 2018)], "id int, year int")
+    with wh.new_version("src") as new:
+        new.save_table(parts, "lines", ["year"])
+        new.create_view("recent", f"SELECT id FROM {new.qualified('lines')} WHERE year = 2018")
+    # Another session has the files, but not the names.
+    files, kept = (os.path.join(scratch, f) for f in (wh.current().database, "kept"))
+    shutil.copytree(files, kept)
+    spark.sql(f"DROP DATABASE {os.path.basename(files)} CASCADE")
+    shutil.copytree(kept, files)
+    assert _rows(wh.table("lines").select("id", "year")) == _rows(parts)
+    assert [r.id for r in wh.table("recent").collect()] == [3]
+
+
+@pytest.mark.parametrize("step", ["save_table", "create_view", "count_tables", "_publish"])
+def test_a_build_that_stops_leaves_the_last_warehouse(spark, odd_folder, scratch, monkeypatch, step):
+    wh = Warehouse(spark, root=scratch, database=f"wh_{uuid.uuid4().hex[:8]}")
+    raw = read_order_lines_raw(spark, odd_folder)
+    with pytest.raises(KeyError):
+        wh.table("order_lines")
+    jobs.build_warehouse(raw, wh, "old")
+    before = {name: _rows(wh.table(name)) for name in ("order_lines", "customers", "products", "vw_category_sales")}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    owner = Warehouse if step == "_publish" else Version
+    late = step == "save_table"  # stop at the last table, when the new fact exists
+    real = getattr(owner, step)
+    with monkeypatch.context() as m:
+        m.setattr(owner, step, lambda self, *a: stop() if not late or a[1] == "products" else real(self, *a))
+        with pytest.raises(KeyboardInterrupt):
+            jobs.build_warehouse(raw.limit(9), wh, "new")
+    assert wh.source() == "old" and {name: _rows(wh.table(name)) for name in before} == before
+    assert len(os.listdir(scratch)) == 2  # the manifest and the old version
+    jobs.build_warehouse(raw.limit(9), wh, "new")
+    assert wh.source() == "new" and wh.table("order_lines").count() < len(before["order_lines"])
+
+
+def test_only_the_last_versions_stay(spark, scratch):
+    wh = Warehouse(spark, root=scratch, database=f"wh_{uuid.uuid4().hex[:8]}")
+    other = wh.save_table(spark.range(2), "other")
+    saved = [wh.save_table(spark.range(n), "numbers") for n in range(6)]
+    assert [d.count() for d in saved[-KEPT_VERSIONS:]] == [3, 4, 5] and other.count() == 2
+    versions = [f for f in os.listdir(scratch) if f != MANIFEST]
+    assert len(versions) == KEPT_VERSIONS + 1 and not set(versions) & set(wh.superseded())
+
+
+def test_the_job_reports_what_it_cleaned(spark, odd_folder, scratch):
+    wh = Warehouse(spark, root=scratch, database=f"wh_{uuid.uuid4().hex[:8]}")
+    raw = read_order_lines_raw(spark, odd_folder)
+    done = jobs.clean_and_save(raw, wh)
+    report = done.report.first()
+    assert report.fact_rows == done.fact.count() and report.duplicate_rows_removed == raw.count() - report.fact_rows > 0
+    assert report.ship_date_nulls == done.fact.where("ship_date IS NULL").count() > 0
+    assert tuple(jobs.clean_and_save(raw.limit(0), wh).report.first()) == (0,) * 6
 
 
 def test_duplicate_dimension_key_stops_the_build(spark, small_folder, scratch, monkeypatch):
