@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercraft.plans import business, explore, forecast, insight, jobs, nightly, quality, views
+from ordercraft.plans import business, explore, forecast, insight, jobs, nightly, operations, quality, views
 from ordercraft.plans import incremental as refresh
 from ordercraft.operators.cleaning import iqr_fences
 from ordercraft.plans.clean import CLEANED_FACT_CTE, CleaningStages, audit_of_stages, cleaning_stages, imputation_review
@@ -117,6 +117,14 @@ top_customer_sequence = _on_fact(explore.top_customer_sequence)
 customer_retention = _on_fact(insight.customer_retention)
 products_bought_together = _on_fact(insight.products_bought_together)
 sales_forecast = _on_fact(forecast.sales_forecast)
+customer_value_forecast = _on_fact(forecast.customer_value_forecast)
+shipping_backlog = _on_fact(operations.shipping_backlog)
+dimension_conflicts = _on_fact(operations.dimension_conflicts)
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's deliveries changed the sales already reported per order month."""
+    return operations.sales_restatements(raw_lines(spark, folder), read_order_line_updates(spark, folder))
 
 
 def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
