@@ -4,7 +4,11 @@ Each source queues its documents in a shuffled order, and again from the start w
 its target exceeds its size.  A document's virtual finish time is the number of words
 its source has queued up to and including it, divided by the source's target; served
 in the order of these times, all sources progress towards their targets at the same
-pace, so the mix can be cut off at any total and still has the wanted proportions."""
+pace.  The budget is the sum of the targets, so it runs out at time 1: the mix is every
+document that is finished by then, and nothing has to be sorted across sources.
+
+The cut leaves each source off its target by a document or so, which is much where documents
+are long.  So the source then takes or gives back those documents that bring it closest."""
 
 from __future__ import annotations
 
@@ -14,13 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.llm.tables import lookup_join, word_count
-from ordercraft.session import stage_table
+from ordercraft.session import drop_staged, stage_table
 
 #: Shuffled documents are added up in blocks of about this many rows.
 BLOCK_ROWS = 50_000
-#: Virtual time is first cut into this many slices; only the slice in which the budget
-#: runs out is ordered row by row.
-TIME_SLICES = 1 << 14
+#: After the cut, each source may take or give back this many documents in each of these
+#: many rounds.
+CORRECTED, CORRECTIONS = 64, 8
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_share: float = 1.5, max_repeats: int = 2) -> DataFrame:
@@ -57,8 +61,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_sh
 
     ``size`` counts the words of the text (null: none), ``times`` how often the mix takes
     the document and ``taken`` the words that makes.  Documents are taken whole, so a
-    source can miss its target by up to half a document; one without words is never
-    taken.  The order is a hash of id and text size, so reruns agree; rows that tie in
+    source misses its target by what no document of its own can mend; one without words is
+    never taken.  The order is a hash of id and text size, so reruns agree; rows that tie in
     it are queued side by side.  An empty table gives an empty result."""
     spark = docs.sparkSession
     rows = docs.select(docs[id_col].alias("doc_id"), docs[source_col].alias("source"), word_count(docs[text_col]).alias("size"))
@@ -82,13 +86,36 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_sh
     targets = sources.toDF("_source", "source_size", "target")
     queued = lookup_join(queued.drop("_source"), targets, queued["source"].eqNullSafe(targets["_source"]), "inner")
     turns = stage_table(
-        queued.select("doc_id", "size", "source_size", "target", (F.col("start") + F.col("upto")).alias("upto")), "queue"
+        queued.select("doc_id", "source", "size", "source_size", "target", (F.col("start") + F.col("upto")).alias("upto")), "queue"
     )
 
-    budget = sources.agg(F.sum("target")).first()[0] or 0.0
-    cut = _budget_end(turns, budget, max_repeats)
-    times = sum((F.when(f <= cut, 1).otherwise(0) for f in _finish_times(max_repeats)), F.lit(0)).cast("bigint")
-    return turns.select("doc_id", "size", "source_size", "target", times.alias("times"), (times * F.col("size")).alias("taken"))
+    times = sum((F.when(f <= 1, 1).otherwise(0) for f in _finish_times(max_repeats)), F.lit(0)).cast("bigint")
+    turns = _corrected(stage_table(turns.withColumn("times", times), "served"), max_repeats)
+    return turns.select("doc_id", "size", "source_size", "target", "times", (F.col("times") * F.col("size")).alias("taken"))
+
+
+def _corrected(turns: DataFrame, max_repeats: int) -> DataFrame:
+    """Brings every source closer to its target.  In each round it takes, or gives back, the
+    document whose size is nearest to what it lacks, and the next nearest that still fit."""
+    for _ in range(CORRECTIONS):
+        lack = turns.groupBy("source").agg((F.first("target") - F.sum(F.col("times") * F.col("size"))).alias("lack"))
+        lack = stage_table(lack.select(F.col("source").alias("_source"), "lack"), "lacking-words")
+        size, off = F.col("size"), F.abs("lack")
+        can = F.when(F.col("lack") > 0, F.col("times") < max_repeats).otherwise(F.col("times") > 0)
+        # Only a document of less than twice that size brings the source closer.
+        near = lookup_join(turns, lack, turns["source"].eqNullSafe(lack["_source"]), "inner").where(can & (size > 0) & (size < 2 * off))
+        # Where the queue stands after a document tells it from all others of its source.
+        nearest = Window.partitionBy("source").orderBy(F.abs(off - size), "upto")
+        near = near.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= CORRECTED)
+        best = near.withColumn("moved", F.sum("size").over(nearest)).where((F.col("place") == 1) | (F.col("moved") <= off))
+        best = stage_table(best.select(F.col("source").alias("_source"), F.col("upto").alias("_upto"), F.signum("lack").cast("bigint").alias("change")), "corrections")
+        if best.isEmpty():
+            break
+        changed = lookup_join(turns, best, turns["source"].eqNullSafe(best["_source"]) & (turns["upto"] == best["_upto"]) & (turns["size"] > 0))
+        served = stage_table(changed.withColumn("times", F.col("times") + F.coalesce("change", F.lit(0))).select(*turns.columns), "served")
+        drop_staged(turns, lack, best)
+        turns = served
+    return turns
 
 
 def _finish_times(max_repeats: int) -> list[Column]:
@@ -100,20 +127,6 @@ def _finish_times(max_repeats: int) -> list[Column]:
     return [F.when(can, (F.lit(k) * F.col("source_size") + served) / F.col("target")) for k in range(max_repeats)]
 
 
-def _budget_end(turns: DataFrame, budget: float, max_repeats: int) -> float:
-    """The virtual time at which the words served reach the ``budget``."""
-    queue = turns.select("size", "source_size", "target", F.explode(F.array(*_finish_times(max_repeats))).alias("finish")).where("finish < 2")
-    queue = queue.withColumn("slice", F.floor(F.col("finish") * TIME_SLICES))
-    served = 0
-    for part, words in sorted(tuple(r) for r in queue.groupBy("slice").agg(F.sum("size")).collect()):
-        if served + words > budget:
-            upto = F.sum("size").over(Window.partitionBy("slice").orderBy("finish"))
-            last = queue.where(F.col("slice") == part).withColumn("upto", upto).where(F.col("upto") <= budget - served)
-            return last.agg(F.max("finish")).first()[0] or part / TIME_SLICES
-        served += words
-    return 2.0
-
-
 def take_mix(mix: DataFrame, docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that the mix takes, each as often as it is taken; columns and their
     order are those of ``docs``."""

@@ -162,6 +162,11 @@ def test_mix_reaches_targets(docs, nothing):
         largest[source], target[source] = max(largest[source], r["size"]), r.target
         assert r.taken <= 2 * r["size"] and r.target <= 2 * r.source_size
     assert all(abs(taken[s] - target[s]) <= largest[s] for s in target)
+    # No document that could be taken once more or less brings its source closer.
+    for r in got:
+        lack = target[sources[r.doc_id]] - taken[sources[r.doc_id]]
+        if r["size"] and (r.times < 2 if lack > 0 else r.times > 0):
+            assert abs(lack) <= abs(abs(lack) - r["size"])
     assert sorted(map(str, got)) == sorted(map(str, mixing.mix_sources(docs.repartition(5)).collect()))
     assert mixing.mix_sources(nothing).count() == 0
 
