@@ -3,6 +3,8 @@ bought together, precomputed dashboard figures and late corrections."""
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from ordercraft.functions.parse import parse_day_first_date
 from ordercraft.plans.clean import CLEANED_FACT_CTE, date_sql
 
 CUBE_FILTERS = ("year_month", "region", "category", "segment")
+#: Lines that one task repeats for every choice of these filters.
+CUBE_LINES = 60_000
 
 
 def customer_retention(fact: DataFrame) -> DataFrame:
@@ -46,18 +50,40 @@ def products_bought_together(fact: DataFrame) -> DataFrame:
     return found.crossJoin(F.broadcast(total)).select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
+def _for_every_choice(rows: DataFrame) -> DataFrame:
+    """Each row once for every choice of filters that are set: ``filters`` names them, and
+    the columns of the open ones are null."""
+    choices = [c for n in range(len(CUBE_FILTERS) + 1) for c in itertools.combinations(CUBE_FILTERS, n)]
+    copies = F.array(*[
+        F.struct(F.lit(",".join(c)).alias("filters"), *[(F.col(f) if f in c else F.lit(None).cast("string")).alias(f) for f in CUBE_FILTERS])
+        for c in choices
+    ])
+    others = [c for c in rows.columns if c not in CUBE_FILTERS]
+    return rows.select(*others, F.explode(copies).alias("choice")).select("choice.*", *others)
+
+
+def _different(lines: DataFrame, key: str, tasks: int) -> DataFrame:
+    """How many different values of ``key`` each choice of filters finds.  All lines of a
+    value are in one task, which tells its choices apart; only counts leave it."""
+    own = lines.where(F.col(key).isNotNull()).select(key, *CUBE_FILTERS).repartition(tasks, key).distinct()
+    return _for_every_choice(own).distinct().groupBy("filters", *CUBE_FILTERS).agg(F.count(F.lit(1)).alias(key))
+
+
 def dashboard_cube(fact: DataFrame) -> DataFrame:
     """Sales, lines, orders and customers for every choice of the filters month, region,
     category and segment, subtotals and grand total included.  ``filters`` names the
     filters that are set, which tells a null value from an open filter."""
-    keys = [F.col("order_year_month").alias("year_month"), "region", "category", "segment", "order_id", "customer_id"]
-    orders = fact.groupBy(*keys).agg(F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines"))
-    chosen = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE_FILTERS])
-    figures = orders.cube(*CUBE_FILTERS).agg(
-        chosen.alias("filters"), money(F.sum("sales")).alias("total_sales"), F.sum("lines").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"), F.count_distinct("customer_id").alias("customer_count"),
+    lines = fact.withColumnRenamed("order_year_month", "year_month")
+    tasks = max(fact.count() // CUBE_LINES + 1, fact.sparkSession.sparkContext.defaultParallelism)
+    sales = _for_every_choice(lines.groupBy(*CUBE_FILTERS).agg(F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines")))
+    figures = sales
+    for key in ("order_id", "customer_id"):
+        figures = figures.unionByName(_different(lines, key, tasks), allowMissingColumns=True)
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return figures.groupBy("filters", *CUBE_FILTERS).agg(
+        money(F.sum("sales")).alias("total_sales"), count("lines").alias("line_count"),
+        count("order_id").alias("order_count"), count("customer_id").alias("customer_count"),
     )
-    return figures.select("filters", *CUBE_FILTERS, "total_sales", "line_count", "order_count", "customer_count")
 
 
 def _utc_date(at: str) -> Column:
