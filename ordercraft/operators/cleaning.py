@@ -49,10 +49,10 @@ def impute_group_mode(df: DataFrame, column: str = "postal_code", by: Sequence[s
     """Fill nulls in ``column`` with the group mode of ``column`` over ``by``.
 
     Keys compare exactly as stored; a row whose key has a null, or whose group has no
-    known value, keeps its null.  The lookup has one row per group and is joined with a
-    plain equi-join, so adaptive execution broadcasts it once its measured size is
-    small and otherwise falls back to a skew-split sort-merge join."""
-    lookup = group_mode_lookup(df, column, by)
+    known value, keeps its null.  The lookup has one row per group.  It is staged, so its
+    size is known when the join is planned: a small one is broadcast, and the rows aren't
+    shuffled."""
+    lookup = stage_table(group_mode_lookup(df, column, by), "group-modes")
     joined = df.join(lookup, on=list(by), how="left")
     return joined.select(
         *[F.coalesce(F.col(column), F.col("_mode_fill")).alias(column) if c == column else F.col(c) for c in df.columns]
@@ -65,15 +65,23 @@ def impute_postal_codes(raw: DataFrame) -> DataFrame:
     return impute_group_mode(parse_postal_codes(raw), "postal_code", ("city", "state"))
 
 
-def dedup_keep_first(df: DataFrame, order_col: str = "row_id", copies: str | None = None) -> DataFrame:
+#: Rows that one task compares as a whole; grouping takes about 1 KB for each.
+COMPARED_ROWS = 250_000
+
+
+def dedup_keep_first(df: DataFrame, order_col: str = "row_id", copies: str | None = None, row_count: int | None = None) -> DataFrame:
     """Keep, of each group of rows equal in every column except ``order_col`` (nulls
     equal, text compared exactly), only the row with the smallest ``order_col``.  With
     ``copies``, a column of that name says how many rows the group had.
 
     All other columns are the grouping key, so the kept row is the group key plus
-    ``min(order_col)``: one shuffle, combined map-side, with no join back."""
+    ``min(order_col)``: one shuffle with no join back.  Rows are dealt by all these columns
+    to a number of tasks that follows the number of rows (``row_count``, if it is known), so
+    a task's memory doesn't grow with the table, nor with the lines of one city."""
     keys = [c for c in df.columns if c != order_col]
-    kept = df.groupBy(*keys).agg(F.min(order_col).alias(order_col), *([F.count(F.lit(1)).alias(copies)] if copies else []))
+    tasks = (df.count() if row_count is None else row_count) // COMPARED_ROWS + 1
+    dealt = df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)
+    kept = dealt.groupBy(*keys).agg(F.min(order_col).alias(order_col), *([F.count(F.lit(1)).alias(copies)] if copies else []))
     return kept.select(*df.columns, *([copies] if copies else []))
 
 
@@ -82,14 +90,15 @@ def duplicate_members(df: DataFrame, order_col: str = "row_id") -> DataFrame:
     ``order_col``, nulls equal), unchanged and unordered.
 
     Rows are counted by a 64-bit hash of the compared columns, so only the hash of every
-    row is shuffled.  Rows that share their hash are staged, and only those are compared
+    row is shuffled.  The shared hashes are staged: few of them are broadcast, many are
+    joined by a shuffle.  Rows that share their hash are staged too, and only those are compared
     in full.  Groups are joined back rather than gathered, so one that holds a large share
     of the table is split like any skewed key."""
     keys = [c for c in df.columns if c != order_col]
     # A null and the next column's equal value hash alike, so nulls are marked.
     nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in keys])
     hashed = df.withColumn("_row_hash", F.xxhash64(nulls, *keys))
-    shared = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_row_hash")
+    shared = stage_table(hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_row_hash"), "shared-hashes")
     candidates = stage_table(hashed.join(shared, "_row_hash", "left_semi").select(*df.columns, "_row_hash"), "duplicate-candidates")
     groups = candidates.groupBy("_row_hash", *keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     cond = (candidates["_row_hash"] == groups["_row_hash"]) & null_safe_join_condition(candidates, groups, keys)

@@ -1,7 +1,7 @@
 """The cleaned fact: raw order lines to the 27-column ``order_lines`` table.
 
 The plan has one full shuffle, the deduplication; the postal-code mode lookup is a
-map-side combined aggregate joined by broadcast, and the exact quartiles behind the
+map-side combined aggregate joined by broadcast while it is small, and the exact quartiles behind the
 outlier fences are small aggregations.  The deduplicated, typed lines are staged
 once as Parquet in the shared checkpoint folder because both the fences and the
 fact rows read them; everything else is row-wise and runs inside whole-stage code
@@ -56,7 +56,7 @@ def cleaning_stages(raw: DataFrame) -> CleaningStages:
     """Run the six cleaning steps over raw lines (``row_id`` plus 17 text columns)."""
     raw = raw.select(*RAW_COLUMNS)
     imputed = impute_postal_codes(raw)
-    deduplicated = dedup_keep_first(imputed, "row_id", copies=COPIES)
+    deduplicated = dedup_keep_first(imputed, "row_id", copies=COPIES, row_count=raw.count())
     # The typed lines feed the fence quantiles and the fact rows; staging them once
     # keeps the deduplication shuffle from running once per branch.
     typed = stage_table(add_date_features(normalize_text(coerce_types(deduplicated))), "typed-lines")

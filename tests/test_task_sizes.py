@@ -24,6 +24,13 @@ def joins(df) -> str:
     return df._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_lines_of_one_city_are_deduplicated_by_several_tasks(spark, no_broadcast):
+    lines = spark.range(2000).select(F.col("id").alias("row_id"), F.when(F.col("id") >= 0, "Selstead").alias("city"), F.when(F.col("id") >= 0, "Kent").alias("state"), F.when(F.col("id") % 9 > 0, 11400).alias("postal_code"), (F.col("id") % 1500).alias("sales"))
+    kept = cleaning.dedup_keep_first(cleaning.impute_group_mode(lines)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.row_id for r in kept) == list(range(1500))
+    assert len({r.task for r in kept}) > 1
+
+
 def test_cube_shuffles_no_copies_of_orders(spark):
     rows = spark.range(600).select(
         F.concat(F.lit("o"), (F.col("id") % 200).cast("string")).alias("order_id"), F.when(F.col("id") % 7 > 0, (F.col("id") % 11).cast("string")).alias("customer_id"),
