@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.operators.positions import log_band, prefix_positions
+from ordercraft.session import stage_table
 
 #: Bands per factor of two that the values of a target band are ranked in.
 FINE_BANDS = 256 << 12
@@ -79,10 +80,12 @@ def exact_quantiles(
             F.struct(F.lit("hi").alias("end"), F.ceil("h").alias("r")),
         )).alias("_e")
     ).where((F.col("_e.r") >= F.col("_q_off")) & (F.col("_e.r") < F.col("_q_off") + F.col("_q_bc")))
-    targets = wanted.select(
+    # Staged, so their size is known: while they are small, they are broadcast and the values
+    # aren't shuffled by group, which could put most of them in one task.
+    targets = stage_table(wanted.select(
         *by, "_q_b", "name", "h", "n", F.col("_e.end").alias("end"),
         (F.col("_e.r") - F.col("_q_off")).alias("local"),
-    )
+    ), "quantile-ranks")
 
     # Pass 2: rank only the values of the target bands (a few bands per group).
     needed = targets.select(*by, "_q_b").distinct()

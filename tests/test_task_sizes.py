@@ -44,3 +44,11 @@ def test_cube_shuffles_no_copies_of_orders(spark):
     source = rows.collect()
     odd = [r for r in source if r.order_year_month is None and r.category is None]
     assert found["year_month,category", None, None] == (len(odd), len({r.order_id for r in odd}), len({r.customer_id for r in odd} - {None}))
+
+
+def test_values_are_not_gathered_by_group(spark):
+    values = spark.range(1000).select((F.col("id") % 2).alias("scale"), F.col("id").cast("double").alias("value"))
+    box = distributions.box_stats(values, "value", by=["scale"])
+    quartiles = quantiles.exact_quantiles(values, "value", {"q": 0.5}, by=["scale"])
+    assert "SortMergeJoin" not in joins(box) and {r.n for r in box.collect()} == {500}
+    assert sorted(r.q for r in quartiles.collect()) == [499.0, 500.0]
