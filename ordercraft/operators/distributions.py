@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.operators.quantiles import join_on_keys, exact_quantiles
+from ordercraft.session import stage_table
 
 
 def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
@@ -78,10 +79,12 @@ def box_stats(df: DataFrame, value_col: str, by: Sequence[str] = (), k: float =
     ``q1 - k iqr`` and ``q3 + k iqr``) and the count of values outside them."""
     by = list(by)
     vals = df.where(F.col(value_col).isNotNull()).select(*by, F.col(value_col).cast("double").alias("_v"))
-    q = exact_quantiles(vals, "_v", BOX_PROBABILITIES, by=by).withColumns({
+    # Staged, so a small table of quartiles is broadcast to the values instead of gathering
+    # each group's values in one task.
+    q = stage_table(exact_quantiles(vals, "_v", BOX_PROBABILITIES, by=by).withColumns({
         "_lo": F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")),
         "_hi": F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")),
-    })
+    }), "quartiles")
     if by:
         joined = join_on_keys(vals, q.select(*by, "_lo", "_hi"), by, [], "inner")
     else:
