@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.schema import CSV_TEXT_SCHEMA, RAW_SCHEMA, UPDATES_SCHEMA
-from ordercraft.session import unique_name
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,17 +27,21 @@ def folder_id(spark: SparkSession, folder: str) -> str:
 def input_id(spark: SparkSession, folder: str, tables: Sequence[str]) -> str:
     """Digest of the path, size and modification time of every file of the tables, as the
     file system that Spark reads them from lists them; tables that don't exist count as
-    empty.  If that system keeps no times, the digest is another one each time, as a change
-    could go unseen."""
+    empty.  Where files have no time, the table's rows are hashed instead, as a change could
+    go unseen."""
     found = []
     for table in tables:
         place = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
         system = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         if system.exists(place):
-            files = system.listFiles(place, True)
+            files, dated = system.listFiles(place, True), True
             while files.hasNext():
                 file = files.next()
-                found.append((file.getPath().toString(), file.getLen(), file.getModificationTime() or unique_name("undated")))
+                dated = dated and file.getModificationTime() > 0
+                found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+            if not dated:
+                row = F.xxhash64(F.struct("*")).cast("decimal(20,0)")
+                found.append(tuple(map(str, spark.read.parquet(table_path(folder, table)).agg(F.count(F.lit(1)), F.sum(row)).first())))
     return hashlib.sha1(repr(sorted(found, key=str)).encode("utf-8")).hexdigest()
 
 

@@ -52,3 +52,17 @@ def test_values_are_not_gathered_by_group(spark):
     quartiles = quantiles.exact_quantiles(values, "value", {"q": 0.5}, by=["scale"])
     assert "SortMergeJoin" not in joins(box) and {r.n for r in box.collect()} == {500}
     assert sorted(r.q for r in quartiles.collect()) == [499.0, 500.0]
+
+
+def test_files_without_times_are_known_by_their_rows(spark, tmp_path):
+    table = tmp_path / "order_lines_raw.parquet"
+    seen = []
+    for last in (9, 9, 8):
+        spark.range(last).coalesce(1).write.mode("overwrite").parquet(str(table))
+        part = next(table.glob("part-*.parquet"))
+        shutil.copy2(part, tmp_path / "same-name")
+        shutil.rmtree(table)
+        shutil.copy2(tmp_path / "same-name", table)
+        os.utime(table, (0, 0))
+        seen.append(input_id(spark, str(tmp_path), ["order_lines_raw"]))
+    assert seen[0] == seen[1] != seen[2]
