@@ -4,11 +4,13 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordercraft.operators import cleaning, distributions, quantiles
 from ordercraft.plans import insight
 from ordercraft.sources.tables import input_id
+from ordercraft.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -66,3 +68,21 @@ def test_files_without_times_are_known_by_their_rows(spark, tmp_path):
         os.utime(table, (0, 0))
         seen.append(input_id(spark, str(tmp_path), ["order_lines_raw"]))
     assert seen[0] == seen[1] != seen[2]
+
+
+def test_partitioned_tables_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    rows = spark.range(60).select("id", (F.col("id") % 20).alias("year"))
+    rows.limit(0).write.format("parquet").partitionBy("year").saveAsTable("sorted_or_not")
+    plans, save = [], DataFrameWriter.saveAsTable
+
+    def explained(self, name, *args, **kwargs):
+        plans.append(spark.sql("EXPLAIN INSERT INTO sorted_or_not SELECT id, id % 20 FROM range(60)").first()[0])
+        return save(self, name, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", explained)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    saved = Warehouse(spark, str(tmp_path / "files"), "unsorted").save_table(rows, "lines", ["year"])
+    assert len(plans) == 1 and "Sort" not in plans[0]
+    assert sorted(map(tuple, saved.select("id", "year").collect())) == [(k, k % 20) for k in range(60)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    spark.sql("DROP TABLE sorted_or_not")
