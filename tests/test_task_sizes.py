@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.operators import cleaning, distributions, quantiles
 from ordercraft.plans import insight
+from ordercraft.sources.csv_text import parse_csv_lines, split_csv_lines
 from ordercraft.sources.tables import input_id
 from ordercraft.sources.warehouse import Warehouse
 
@@ -86,3 +87,15 @@ def test_partitioned_tables_are_written_without_sorting(spark, tmp_path, monkeyp
     assert sorted(map(tuple, saved.select("id", "year").collect())) == [(k, k % 20) for k in range(60)]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
     spark.sql("DROP TABLE sorted_or_not")
+
+
+def test_lines_of_one_export_file_are_split_by_several_tasks(spark):
+    # Made-up export lines, the last one with a field too few.
+    lines = [("a.csv", k, f'{k},"x, ""{k}""",y') for k in range(1, 200)] + [("a.csv", 200, "200,x")]
+    table = spark.createDataFrame(lines, "file_name string, line_no int, line string").coalesce(1)
+    split = split_csv_lines(table)
+    assert len({r.task for r in split.select(F.spark_partition_id().alias("task")).collect()}) > 1
+    names = ["Row ID", "Name", "Kind"]
+    for kind in ("rows", "quarantine", "stats"):
+        once, twice = (sorted(getattr(parse_csv_lines(t, names), kind).collect()) for t in (split, table))
+        assert once == twice and once
