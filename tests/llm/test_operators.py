@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -252,6 +253,62 @@ furnished to do so, subject to the following conditions:"""
     assert sorted((r.doc_id, r.license) for r in got) == [(0, "GPL-3.0"), (1, "GPL-2.0"), (2, "MPL-2.0"), (3, "MIT")]
 
 
+def word_model(texts):
+    """Cost in bits of a word after another, by interpolated modified Kneser-Ney smoothing
+    over pairs; None is the end of a text.  Also the known words."""
+    pairs = Counter(p for t in texts if words_of(t) for p in zip([None, *words_of(t)], [*words_of(t), None]))
+    follows = Counter(b for _, b in pairs)
+
+    def discount(counts):
+        n1, n2, n3, n4 = (sum(n == k for n in counts.values()) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 else 0.5
+        d = (1 - 2 * y * n2 / n1 if n1 else 0.5, 2 - 3 * y * n3 / n2 if n2 else 1.0, 3 - 4 * y * n4 / n3 if n3 else 1.5)
+        d = [min(max(x, 0.1), k) for x, k in zip(d, (0.9, 1.8, 2.7))]
+        return lambda n: d[min(n, 3) - 1] if n else 0
+
+    off_pair, off_word = discount(pairs), discount(follows)
+    total, left = Counter(), Counter()
+    for (a, _), n in pairs.items():
+        total[a] += n
+        left[a] += off_pair(n)
+    unknown = sum(map(off_word, follows.values())) / len(pairs) / (len(follows) + 1)
+    single = lambda b: unknown + (follows[b] - off_word(follows[b])) / len(pairs)
+    chance = lambda a, b: (pairs[a, b] - off_pair(pairs[a, b]) + left[a] * single(b)) / total[a] if total[a] else single(b)
+    return chance, set(follows)
+
+
+def test_perplexity_is_that_of_a_word_model(spark, monkeypatch):
+    # Made-up text: random words, some of them only in documents that aren't trusted.
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{k}é" for k in rng.zipf(1.4, n) % (300 if n % 2 else 500)) for n in rng.integers(1, 200, 120)] + ["", None, " \n", "new"]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id bigint, text string, lang string").repartition(3)
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(60)], "doc_id bigint, quality int, toxic int")
+    chance, known = word_model(texts[:60])
+    assert all(abs(sum(chance(a, b) for b in [*known, "never seen"]) - 1) < 1e-9 for a in known)
+    for frequent in (ngram_quality.FREQUENT, 0.001, 2):  # held by every task: all, some, none
+        monkeypatch.setattr(ngram_quality, "FREQUENT", frequent)
+        got = {r.doc_id: r for r in ngram_quality.ngram_quality(docs, labels).collect()}
+        assert sorted(got) == list(range(len(texts)))
+        for k in range(60, len(texts)):
+            words = words_of(texts[k])
+            assert got[k].n_words == len(words) and (got[k].perplexity is None) == (not words)
+            if words:
+                cost = -np.mean([np.log2(chance(a, b)) for a, b in zip([None, *words], [*words, None])])
+                assert abs(np.log2(got[k].perplexity) - cost) < 0.01
+
+
+def test_shuffled_words_are_improbable(spark):
+    # Made-up text: fixed phrases in any order, against the same words in any order.
+    rng = np.random.default_rng(7)
+    phrases = [[f"word{k}" for k in rng.integers(0, 60, 6)] for _ in range(40)]
+    say = lambda: [w for k in rng.integers(0, 40, 20) for w in phrases[k]]
+    texts = [" ".join(say() if k < 200 else rng.permutation(say())) for k in range(230)]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(150)], "doc_id bigint, quality int, toxic int")
+    gone = {r.doc_id for r in ngram_quality.ngram_quality(docs, labels).where("not kept").collect()}
+    assert gone == set(range(200, 230))
+
+
 def test_model_prefers_held_out_text(spark):
     # Made-up text: sentences of a small vocabulary against the same letters in capitals.
     rng = np.random.default_rng(2)
@@ -263,8 +320,17 @@ def test_model_prefers_held_out_text(spark):
     got = ngram_quality.ngram_quality(docs, labels).where("doc_id >= 150").collect()
     wrong = [r.doc_id for r in got if r.kept != (r.doc_id % 10 > 0)]
     assert len(wrong) <= 3
-    total = 2.0 ** -ngram_quality.train(docs.limit(20)).astype(np.float64)
-    assert np.allclose(total.reshape(-1, 64).sum(axis=1)[:1000], 1, atol=0.02)
+    # What may follow a word, an unknown word included, adds up to 1.
+    texts = [r.text for r in docs.limit(20).collect()]
+    gains, unknown, _ = ngram_quality.train(docs.limit(20))
+    gain = {(r.before, r.word): r.gain for r in gains.collect()}
+    chance, known = word_model(texts)
+    left = {w: chance(w, "never seen") / chance("never seen", "never seen") for w in known}
+    hashed = {w: int(ngram_quality.word_pairs(pa.array([w]))[1][0]) if w else ngram_quality.EDGE for w in known}
+    single = {w: 2.0 ** (gain[None, hashed[w]] - unknown) / left[w] for w in known}
+    for a in known:
+        total = sum(left[a] * single[b] * 2.0 ** gain.get((hashed[a], hashed[b]), 0) for b in known) + left[a] * 2.0**-unknown
+        assert abs(total - 1) < 0.001
 
 
 def test_few_trusted_documents_set_no_narrow_thresholds(spark):
