@@ -19,6 +19,7 @@ a document: copies of trusted text have it."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.llm.tables import lookup_join, text_of, without
 from ordercraft.llm.windows import mixed, shard_bits, slices, span_hashes
-from ordercraft.session import drop_staged, stage_table
+from ordercraft.session import drop_staged, freed_shuffles, stage_table
 
 #: The word that stands for both ends of a text.
 EDGE = 0
@@ -37,6 +38,9 @@ EDGE = 0
 FREQUENT = 1 / (1 << 20)
 #: Words or pairs that a task gathers before it sends them on.
 GATHERED = 1 << 20
+#: Documents are scored in so many passes, as the hashes of their words and pairs take about
+#: as much disk space as the documents.
+PASSES = 2
 #: Share of trusted documents beyond the threshold, and the margin beyond it, as a
 #: share of the threshold's distance from the median.
 TAIL, MARGIN = 0.002, 0.25
@@ -365,11 +369,14 @@ def ngram_quality(docs: DataFrame, labels: DataFrame, tail: float = TAIL, margin
     rows = lookup_join(rows, good, rows["doc_id"] == good["_trusted_id"]).withColumn("trusted", F.col("_trusted_id").isNotNull())
     size = docs.agg(F.sum(F.octet_length(text_of(docs, text_col)))).first()[0] or 0
     bits = shard_bits(size // 7)  # about as many words and pairs that aren't frequent
-    gains, unknown, counts = train(rows.where("trusted"), bits=bits)
-    top = gains.where(F.col("share") >= FREQUENT).select("before", "word", "gain", "n").toArrow()
-    owned = stage_table(_packed_gains(gains.where(F.col("share") < FREQUENT), bits), "gains")
-    drop_staged(*counts)
-    scores = stage_table(surprise(rows, top, owned, unknown, bits).withColumn("band", _length_band()), "perplexities")
+    with freed_shuffles(docs.sparkSession):
+        gains, unknown, counts = train(rows.where("trusted"), bits=bits)
+        top = gains.where(F.col("share") >= FREQUENT).select("before", "word", "gain", "n").toArrow()
+        owned = stage_table(_packed_gains(gains.where(F.col("share") < FREQUENT), bits), "gains")
+        drop_staged(*counts)
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(PASSES))
+        passes = [surprise(rows.where(turn == k), top, owned, unknown, bits) for k in range(PASSES)]
+        scores = reduce(DataFrame.unionByName, [stage_table(s.withColumn("band", _length_band()), "perplexities") for s in passes])
     drop_staged(owned)
     known = scores.where("trusted and n_words > 0")
     limits = stage_table(thresholds(known, tail, margin), "cost-limits")

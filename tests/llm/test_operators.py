@@ -4,6 +4,7 @@ copies, shared passages, empty, null and very long texts, and columns with clash
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -17,6 +18,7 @@ from ordercraft.llm import (
     packing, passage_dedup, simhash_dedup, suffix_dedup,
 )
 from ordercraft.llm.suffix_arrays import SuffixArray
+from ordercraft.session import stage_table
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR is not set")
@@ -358,3 +360,31 @@ def test_short_texts_are_judged_too(spark):
     labels = spark.createDataFrame([(k, 1, 0) for k in range(350)], "doc_id bigint, quality int, toxic int")
     gone = {r.doc_id for r in ngram_quality.ngram_quality(docs, labels).where("not kept").collect()}
     assert {400, 401} <= gone and not gone & {402, 403} and len(gone) <= 4
+
+
+def test_documents_are_scored_in_passes_that_free_their_disk_space(spark, monkeypatch):
+    def shuffle_files() -> set[str]:
+        return {b for b in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ").split() if b.startswith("shuffle_")}
+
+    parts, left, surprise = [], [], ngram_quality.surprise
+    def scored(docs, *model):
+        parts.append({r.doc_id for r in docs.select("doc_id").collect()})
+        return surprise(docs, *model)
+
+    def staged(table, name):
+        before = shuffle_files()
+        out = stage_table(table, name)
+        for _ in range(100):  # the files go shortly after the table is written
+            if not shuffle_files() - before:
+                break
+            time.sleep(0.1)
+        left.append(shuffle_files() - before)
+        return out
+
+    monkeypatch.setattr(ngram_quality, "surprise", scored)
+    monkeypatch.setattr(ngram_quality, "stage_table", staged)
+    docs = spark.range(100).selectExpr("id AS doc_id", "concat('made up text ', id % 7) AS text", "'en' AS lang")
+    found = ngram_quality.ngram_quality(docs, spark.range(50).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic"))
+    assert sorted(r.doc_id for r in found.collect()) == list(range(100))
+    assert set.union(*parts) == set(range(100)) and max(map(len, parts)) < 75
+    assert not any(left[1:-1])  # all but the trusted ids before and the limits after them
