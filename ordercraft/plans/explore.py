@@ -107,23 +107,25 @@ def seeded_sample(f: DataFrame, n: int = 5, seed: int = 1) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions and joins
 
+def first_of_each(f: DataFrame, key: str, *columns: str) -> DataFrame:
+    """One row per ``key`` with ``columns`` of its lowest-row_id line.  Lines that agree in all
+    of them are combined first, as picking the first one sorts the rows that a task gets."""
+    alike = f.groupBy(key, *columns).agg(F.min("row_id").alias("row_id"))
+    first = alike.groupBy(key).agg(F.min_by(F.struct(*columns), F.col("row_id")).alias("_first"))
+    return first.select(key, *[f"_first.{c}" for c in columns])
+
+
 def dim_customers(f: DataFrame) -> DataFrame:
     """One row per customer_id (a null id is one value) with the name and segment of
     its lowest-row_id line.  Combined map-side, so a hot customer costs one row per
-    task."""
-    first = f.groupBy("customer_id").agg(
-        F.min_by(F.struct("customer_name", "segment"), F.col("row_id")).alias("_first")
-    )
-    return first.select("customer_id", "_first.customer_name", "_first.segment")
+    task and name."""
+    return first_of_each(f, "customer_id", "customer_name", "segment")
 
 
 def dim_products(f: DataFrame) -> DataFrame:
     """One row per product_id with category, sub-category and name of its
     lowest-row_id line."""
-    first = f.groupBy("product_id").agg(
-        F.min_by(F.struct("category", "sub_category", "product_name"), F.col("row_id")).alias("_first")
-    )
-    return first.select("product_id", "_first.category", "_first.sub_category", "_first.product_name")
+    return first_of_each(f, "product_id", "category", "sub_category", "product_name")
 
 
 DIM_CUSTOMERS_SQL = CLEANED_FACT_CTE + """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordercraft.operators import cleaning, distributions, quantiles
-from ordercraft.plans import insight
+from ordercraft.plans import explore, insight
 from ordercraft.sources.csv_text import parse_csv_lines, split_csv_lines
 from ordercraft.sources.tables import input_id
 from ordercraft.sources.warehouse import Warehouse
@@ -99,3 +99,11 @@ def test_lines_of_one_export_file_are_split_by_several_tasks(spark):
     for kind in ("rows", "quarantine", "stats"):
         once, twice = (sorted(getattr(parse_csv_lines(t, names), kind).collect()) for t in (split, table))
         assert once == twice and once
+
+
+def test_dimensions_do_not_sort_all_lines(spark):
+    lines = spark.range(400).selectExpr("id AS row_id", "IF(id % 9 > 0, id % 9, NULL) AS customer_id", "concat('name ', id % 27) AS customer_name", "IF(id < 9, NULL, 'Consumer') AS segment")
+    customers = explore.dim_customers(lines)
+    steps = [line for line in joins(customers).splitlines() if "Aggregate" in line]
+    assert "HashAggregate" in steps[-1]  # the one that reads the lines
+    assert {tuple(r) for r in customers.collect()} == {(k or None, f"name {k}", None) for k in range(9)}
